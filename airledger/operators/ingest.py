@@ -56,30 +56,38 @@ def annotate(landed: DataFrame, as_of: Column) -> DataFrame:
     such as ``arrived_at`` (a stream). The original text columns are kept as ``_t_<name>``.
     """
     t = {c: F.col(c) for c in LANDED_TEXT_COLUMNS}
-    time_text = t["measurement_date"]
-    parsed_time = parse_reading_time(time_text)
-    code = F.trim(t["station_code"])
-    name = t["station_name"]
-    bad_time = time_text.isNotNull() & parsed_time.isNull()
+    passthrough = [c for c in landed.columns if c not in LANDED_TEXT_COLUMNS]
+    # Stage 1: parse each cell once. Later stages only read these results, and Spark does not
+    # merge a projection into one that would evaluate its expensive expressions twice.
     bad_number = None
     for p in POLLUTANTS:
         bad = t[p].isNotNull() & ~is_valid_number(t[p])
         bad_number = bad if bad_number is None else bad_number | bad
+    parsed = landed.select(
+        *passthrough,
+        parse_reading_time(t["measurement_date"]).alias("_time"),
+        F.trim(t["station_code"]).alias("_code"),
+        bad_number.alias("_bad_number"),
+        *[parse_number(t[p]).alias(p) for p in POLLUTANTS],
+        *[t[c].alias(f"_t_{c}") for c in LANDED_TEXT_COLUMNS],
+    )
+    time_text = F.col("_t_measurement_date")
+    code = F.col("_code")
+    name = F.col("_t_station_name")
     reason = (
-        F.when(bad_time, F.lit(REJECT_BAD_TIME))
-        .when(bad_number, F.lit(REJECT_BAD_NUMBER))
+        F.when(time_text.isNotNull() & F.col("_time").isNull(), F.lit(REJECT_BAD_TIME))
+        .when(F.col("_bad_number"), F.lit(REJECT_BAD_NUMBER))
         .when(F.coalesce(F.length(code) > MAX_CODE_LENGTH, F.lit(False)), F.lit(REJECT_CODE_TOO_LONG))
         .when(F.coalesce(F.length(name) > MAX_NAME_LENGTH, F.lit(False)), F.lit(REJECT_NAME_TOO_LONG))
     )
-    passthrough = [c for c in landed.columns if c not in LANDED_TEXT_COLUMNS]
-    return landed.select(
+    return parsed.select(
         *passthrough,
-        F.when(time_text.isNull(), as_of).otherwise(parsed_time).alias("measurement_date"),
+        F.when(time_text.isNull(), as_of).otherwise(F.col("_time")).alias("measurement_date"),
         F.when(code.isNull() | (code == F.lit("")), F.lit(UNKNOWN)).otherwise(code).alias("station_code"),
         F.when(name.isNull() | (name == F.lit("")), F.lit(UNKNOWN)).otherwise(name).alias("station_name"),
-        *[parse_number(t[p]).alias(p) for p in POLLUTANTS],
+        *POLLUTANTS,
         reason.alias("reject_reason"),
-        *[t[c].alias(f"_t_{c}") for c in LANDED_TEXT_COLUMNS],
+        *[f"_t_{c}" for c in LANDED_TEXT_COLUMNS],
     )
 
 
@@ -313,3 +321,125 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("same_lines"), F.lit(0)).cast("bigint").alias("same_lines"),
         F.coalesce(F.col("changed_lines"), F.lit(0)).cast("bigint").alias("changed_lines"),
     )
+
+
+# Reference SQL (DuckDB) of the landing queries, loading "now" = the latest arrival.
+_TIME_RE = r"^([0-9]{4})(?:-([0-9]{2})-([0-9]{2})|/([0-9]{2})/([0-9]{2}))[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(\.[0-9]+)?)?$"
+
+
+def _g(i: int) -> str:
+    return f"regexp_extract(trim(l.measurement_date), '{_TIME_RE}', {i})"
+
+
+def _num_ok(c: str) -> str:
+    return (
+        f"(l.{c} IS NULL OR trim(l.{c}) IN ('', 'NA', 'N/A', 'nan', 'NaN', 'null', 'NULL', 'None') "
+        f"OR regexp_full_match(trim(l.{c}), '-?[0-9]+(\\.[0-9]+)?'))"
+    )
+
+
+def _num(c: str) -> str:
+    return (
+        f"CASE WHEN trim(l.{c}) NOT IN ('', 'NA', 'N/A', 'nan', 'NaN', 'null', 'NULL', 'None') "
+        f"AND regexp_full_match(trim(l.{c}), '-?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(l.{c}) AS DOUBLE) END"
+    )
+
+
+_PARSED_TIME = (
+    f"CASE WHEN regexp_full_match(trim(l.measurement_date), '{_TIME_RE}') "
+    f"AND CAST({_g(6)} AS INTEGER) <= 23 AND CAST({_g(7)} AS INTEGER) <= 59 "
+    f"AND CAST(coalesce(nullif({_g(8)}, ''), '0') AS INTEGER) <= 59 "
+    f"THEN try_cast({_g(1)} || '-' || coalesce(nullif({_g(2)}, ''), {_g(4)}) || '-' || coalesce(nullif({_g(3)}, ''), {_g(5)}) "
+    f"|| ' ' || {_g(6)} || ':' || {_g(7)} || ':' || coalesce(nullif({_g(8)}, ''), '00') || {_g(9)} AS TIMESTAMP) END"
+)
+
+LANDED_ANNOTATED_SQL = f"""
+WITH p AS (SELECT max(arrived_at) AS as_of FROM reading_files),
+l AS (SELECT r.*, f.arrived_at, f.header_line FROM reading_rows r JOIN reading_files f USING (file_id)),
+a AS (
+  SELECT l.*, p.as_of,
+         {_PARSED_TIME} AS parsed_time,
+         trim(l.station_code) AS code_t
+  FROM l, p)
+SELECT a.*,
+       CASE WHEN measurement_date IS NOT NULL AND parsed_time IS NULL THEN 'bad_time'
+            WHEN NOT ({' AND '.join(_num_ok(c) for c in POLLUTANTS).replace('l.', 'a.')}) THEN 'bad_number'
+            WHEN length(code_t) > 50 THEN 'code_too_long'
+            WHEN length(station_name) > 255 THEN 'name_too_long' END AS reject_reason,
+       CASE WHEN measurement_date IS NULL THEN as_of ELSE parsed_time END AS ts,
+       CASE WHEN code_t IS NULL OR code_t = '' THEN 'UNKNOWN' ELSE code_t END AS code,
+       CASE WHEN station_name IS NULL OR station_name = '' THEN 'UNKNOWN' ELSE station_name END AS name,
+       {', '.join(_num(c).replace('l.', 'a.') + ' AS v_' + c for c in POLLUTANTS)}
+FROM a
+"""
+
+CONFORM_LANDED_ROWS_SQL = f"""
+SELECT file_id, line_no, ts AS measurement_date, code AS station_code, name AS station_name,
+       v_so2 AS so2, v_no2 AS no2, v_o3 AS o3, v_co AS co, v_pm10 AS pm10, v_pm25 AS pm25
+FROM ({LANDED_ANNOTATED_SQL}) WHERE reject_reason IS NULL
+"""
+
+REJECTED_LANDED_ROWS_SQL = f"""
+SELECT file_id, line_no, reject_reason, measurement_date, station_code, station_name, so2, no2, o3, co, pm10, pm25
+FROM ({LANDED_ANNOTATED_SQL}) WHERE reject_reason IS NOT NULL
+"""
+
+DEDUPE_LANDED_BATCH_SQL = f"""
+WITH c AS (SELECT * FROM ({LANDED_ANNOTATED_SQL}) WHERE reject_reason IS NULL AND arrived_at <= as_of),
+k AS (SELECT *, row_number() OVER (PARTITION BY ts, code, v_so2, v_no2, v_o3, v_co, v_pm10, v_pm25
+                                   ORDER BY arrived_at, file_id, line_no) AS rn,
+             (ts IS NULL OR code IS NULL OR v_so2 IS NULL OR v_no2 IS NULL OR v_o3 IS NULL OR v_co IS NULL
+              OR v_pm10 IS NULL OR v_pm25 IS NULL) AS has_null
+      FROM c)
+SELECT file_id, line_no, ts AS measurement_date, code AS station_code, name AS station_name,
+       v_so2 AS so2, v_no2 AS no2, v_o3 AS o3, v_co AS co, v_pm10 AS pm10, v_pm25 AS pm25
+FROM k WHERE has_null OR rn = 1
+"""
+
+# The rows a load at the latest arrival keeps: first of its key in the batch and not stored.
+LOAD_LANDED_READINGS_SQL = f"""
+WITH d AS ({DEDUPE_LANDED_BATCH_SQL})
+SELECT d.*, (SELECT max(arrived_at) FROM reading_files) AS loaded_at FROM d
+WHERE NOT EXISTS (SELECT 1 FROM raw_pollution r
+                  WHERE r.measurement_date = d.measurement_date AND r.station_code = d.station_code
+                    AND r.so2 = d.so2 AND r.no2 = d.no2 AND r.o3 = d.o3 AND r.co = d.co
+                    AND r.pm10 = d.pm10 AND r.pm25 = d.pm25)
+"""
+
+FILE_LOAD_REPORT_SQL = f"""
+WITH a AS ({LANDED_ANNOTATED_SQL}),
+per AS (SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected FROM a GROUP BY 1),
+kept AS (SELECT file_id, count(*) AS stored FROM ({LOAD_LANDED_READINGS_SQL}) GROUP BY 1)
+SELECT f.file_id, f.file_name, f.arrived_at, coalesce(lines, 0) AS lines, coalesce(rejected, 0) AS rejected,
+       coalesce(lines, 0) - coalesce(rejected, 0) AS accepted, coalesce(stored, 0) AS stored,
+       coalesce(lines, 0) - coalesce(rejected, 0) - coalesce(stored, 0) AS skipped
+FROM reading_files f LEFT JOIN per USING (file_id) LEFT JOIN kept USING (file_id)
+WHERE f.arrived_at <= (SELECT max(arrived_at) FROM reading_files)
+"""
+
+HEADER_DRIFT_REPORT_SQL = """
+WITH h AS (SELECT file_id, file_name, string_split(header_line, ',') AS names,
+                  ['Measurement date', 'Station code', 'Station name', 'SO2', 'NO2', 'O3', 'CO', 'PM10', 'PM2.5'] AS expected
+           FROM reading_files)
+SELECT file_id, file_name,
+       list_filter(expected, lambda x: NOT list_contains(names, x)) AS missing,
+       list_filter(names, lambda x: NOT list_contains(expected, x)) AS extra,
+       list_filter(names, lambda x: list_contains(expected, x)) <> list_filter(expected, lambda x: list_contains(names, x)) AS reordered
+FROM h
+"""
+
+PENDING_FILES_SQL = """
+WITH t AS (SELECT max(started_at) AS t FROM audit_log WHERE task_name = 'load_raw_data' AND task_status = 'success')
+SELECT file_id, file_name, arrived_at FROM reading_files, t WHERE t.t IS NULL OR arrived_at > t.t
+"""
+
+CAPTURE_ORIGINAL_ROW_SQL = f"""
+SELECT file_id, line_no,
+       to_json(map_from_entries(list_filter([
+         {{'key': 'Measurement date', 'value': measurement_date}}, {{'key': 'Station code', 'value': station_code}},
+         {{'key': 'Station name', 'value': station_name}}, {{'key': 'SO2', 'value': so2}}, {{'key': 'NO2', 'value': no2}},
+         {{'key': 'O3', 'value': o3}}, {{'key': 'CO', 'value': co}}, {{'key': 'PM10', 'value': pm10}},
+         {{'key': 'PM2.5', 'value': pm25}}], lambda e: list_contains(string_split(header_line, ','), e.key))))::VARCHAR
+         AS original_row_data
+FROM ({LANDED_ANNOTATED_SQL}) WHERE reject_reason IS NULL
+"""
