@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators import audit as audit_ops
-from airledger.operators import dashboard, ingest, insights, quality, rollup, transform
+from airledger.operators import dashboard, forecast, ingest, insights, quality, rollup, transform
+from airledger.plans import view
 from airledger.schema import Filters
-from airledger.sources import tables
+from airledger.session import ensure_checkpoint_dir, scratch_path
+from airledger.sources import files, tables
 
 
 def latest(df: DataFrame, column: str) -> dt.datetime | None:
@@ -111,6 +113,27 @@ def recent_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.recent_detail(tables.analytics(spark, tables_dir), Filters(), limit=500)
 
 
+def recent_detail_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest 500 readings, also written as ``pollution_data_<as_of>.csv`` under the shared
+    folder (as_of = the latest transform); returns the exported rows read back from the file."""
+    analytics = tables.analytics(spark, tables_dir)
+    as_of = latest(analytics, "transformed_at")
+    ensure_checkpoint_dir(spark)
+    rows = dashboard.recent_detail(analytics, Filters(), limit=500).checkpoint()
+    path = files.export_csv(rows, scratch_path(spark, "airledger-export"), as_of)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    return files.read_export(spark, path, schema)
+
+
+def dashboard_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dashboard panel for the unfiltered selection, one JSON row per panel row."""
+    return view.dashboard_view(tables.analytics(spark, tables_dir), Filters())
+
+
+def pm25_spike_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.spike_forecast(tables.analytics(spark, tables_dir))
+
+
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.latest_readings(tables.analytics(spark, tables_dir), n=10)
 
