@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 
 from airledger.functions.parsing import is_valid_number, parse_number, parse_reading_time
 from airledger.functions.timeparts import ntz
+from airledger.sources.tables import spread
 from airledger.schema import (
     EXPECTED_HEADER,
     HEADER_TO_COLUMN,
@@ -45,8 +46,12 @@ REJECT_NAME_TOO_LONG = "name_too_long"
 
 
 def with_file(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Landed lines with their file's feed, name, header and arrival time."""
-    return lines.join(files.select("file_id", "feed", "file_name", "header_line", "arrived_at"), "file_id")
+    """Landed lines with their file's feed, name, header and arrival time.
+
+    Parsing a line costs far more than moving it, so lines are spread over all cores first
+    when their scan is too coarse to keep them busy.
+    """
+    return spread(lines).join(files.select("file_id", "feed", "file_name", "header_line", "arrived_at"), "file_id")
 
 
 def annotate(landed: DataFrame, as_of: Column) -> DataFrame:
@@ -124,25 +129,23 @@ def key_has_null(key: tuple[str, ...] = READING_KEY) -> Column:
 def dedupe_batch(accepted: DataFrame, nulls_equal: bool = False, order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
     """Keep the first line (in ``order``) of each reading key; the first line's name wins.
 
-    With ``nulls_equal`` False a line with a NULL anywhere in its key is always kept and
-    skips the shuffle. The first line is found by ``min`` over a struct led by the order
-    columns, a hash aggregate that combines map-side, so repeats of one key collapse before
-    they meet.
+    One hash aggregate keyed by the reading: ``min`` over a struct led by the order columns
+    picks the first line and carries its other columns. Partial aggregation collapses repeats
+    map-side, so a hot key never lands whole in one task. With ``nulls_equal`` False a line
+    with a NULL anywhere in its key gets a group of its own (keyed by its file and line), so
+    it is always kept and NULL-key lines spread evenly instead of meeting in one group.
     """
     payload = [c for c in accepted.columns if c not in READING_KEY]
     lead = list(order) + [c for c in payload if c not in order]
-    if nulls_equal:
-        candidates, bypass = accepted, None
-    else:
-        candidates = accepted.filter(~key_has_null())
-        bypass = accepted.filter(key_has_null())
-    firsts = (
-        candidates.groupBy(*READING_KEY)
+    keys = [F.col(k) for k in READING_KEY]
+    if not nulls_equal:
+        keys.append(F.when(key_has_null(), F.struct("file_id", "line_no")).alias("_single"))
+    return (
+        accepted.groupBy(*keys)
         .agg(F.min(F.struct(*[F.col(c) for c in lead])).alias("_first"))
         .select(*READING_KEY, *[F.col("_first")[c].alias(c) for c in payload])
         .select(*accepted.columns)
     )
-    return firsts if bypass is None else firsts.unionByName(bypass)
 
 
 def drop_already_loaded(batch: DataFrame, raw: DataFrame) -> DataFrame:

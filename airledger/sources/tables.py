@@ -34,3 +34,15 @@ def landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LANDED_LINES)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over the cluster's cores when its scan yields fewer partitions.
+
+    For CPU-heavy row work on inputs stored as a few large row groups; on inputs that already
+    split into many partitions this is a no-op and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
