@@ -446,3 +446,30 @@ SELECT file_id, line_no,
          AS original_row_data
 FROM ({LANDED_ANNOTATED_SQL}) WHERE reject_reason IS NULL
 """
+
+_SAME = " AND ".join(
+    f"e.{c} IS NOT DISTINCT FROM r.{c}"
+    for c in ("measurement_date", "station_code", "so2", "no2", "o3", "co", "pm10", "pm25")
+)
+
+REDELIVERED_FILES_SQL = f"""
+WITH f AS (SELECT file_id, file_name, feed, arrived_at,
+                  regexp_extract(file_name, 'readings_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS d
+           FROM reading_files),
+pairs AS (SELECT * FROM (SELECT file_id, file_name,
+                                lag(file_id) OVER (PARTITION BY feed, d ORDER BY arrived_at, file_id) AS earlier_file_id
+                         FROM f) WHERE earlier_file_id IS NOT NULL),
+r AS (SELECT l.*, pairs.earlier_file_id FROM reading_rows l JOIN pairs USING (file_id)),
+flags AS (
+  SELECT r.file_id, r.line_no,
+         EXISTS (SELECT 1 FROM reading_rows e WHERE e.file_id = r.earlier_file_id AND {_SAME}) AS same,
+         EXISTS (SELECT 1 FROM reading_rows e WHERE e.file_id = r.earlier_file_id
+                   AND e.measurement_date IS NOT DISTINCT FROM r.measurement_date
+                   AND e.station_code IS NOT DISTINCT FROM r.station_code) AS hour
+  FROM r)
+SELECT pairs.file_id, pairs.file_name, pairs.earlier_file_id, count(flags.line_no) AS lines,
+       count(*) FILTER (WHERE flags.same) AS same_lines,
+       count(*) FILTER (WHERE NOT flags.same AND flags.hour) AS changed_lines
+FROM pairs LEFT JOIN flags USING (file_id)
+GROUP BY pairs.file_id, pairs.file_name, pairs.earlier_file_id
+"""

@@ -49,3 +49,13 @@ def test_header_drift(spark):
     got = {r["file_id"]: (r["missing"], r["extra"], r["reordered"]) for r in ingest.header_drift(files).collect()}
     assert got[1] == ([], [], False)
     assert got[2] == (["Station name"], ["Remarks"], True)
+
+
+def test_redelivered_files_match_reference_sql_where_resends_exist(spark, data_root):
+    import oracle
+    from airledger import jobs
+
+    folder = f"{data_root}/sf0.1"
+    got = oracle.rows_of_spark(jobs.redelivered_files(spark, folder))
+    want = oracle.rows_of_duck(oracle.duck(folder), ingest.REDELIVERED_FILES_SQL)
+    assert got and oracle.diff(got, want) is None
