@@ -309,15 +309,20 @@ def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_of = latest_arrival(spark, tables_dir)
     files = tables.landed_files(spark, tables_dir)
-    plan = ingest.plan_load(files, tables.landed_lines(spark, tables_dir), tables.raw(spark, tables_dir), as_of)
+    ensure_checkpoint_dir(spark)
+    plan = ingest.plan_load(
+        files, tables.landed_lines(spark, tables_dir), tables.raw(spark, tables_dir), as_of, materialize=True
+    )
     return ingest.file_load_report(plan, files)
 
 
 def landed_readings_to_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows a load at the latest arrival would append to raw (nothing is written)."""
     as_of = latest_arrival(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
     plan = ingest.plan_load(
-        tables.landed_files(spark, tables_dir), tables.landed_lines(spark, tables_dir), tables.raw(spark, tables_dir), as_of
+        tables.landed_files(spark, tables_dir), tables.landed_lines(spark, tables_dir), tables.raw(spark, tables_dir),
+        as_of, materialize=True,
     )
     return plan.kept
 

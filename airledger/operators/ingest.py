@@ -187,9 +187,16 @@ def plan_load(
     raw: DataFrame,
     as_of: dt.datetime,
     nulls_equal: bool = False,
+    materialize: bool = False,
 ) -> LoadPlan:
-    """Everything a load at ``as_of`` decides, over files that arrived by then."""
+    """Everything a load at ``as_of`` decides, over files that arrived by then.
+
+    With ``materialize`` the typed lines are checkpointed once, so reports that read them
+    several times (counts, kept rows, per-file figures) parse each line only once.
+    """
     annotated = annotate(with_file(lines, arrived_by(files, as_of)), ntz(as_of))
+    if materialize:
+        annotated = annotated.checkpoint()
     accepted = annotated.filter(F.col("reject_reason").isNull()).select(*CONFORMED_COLUMNS, "arrived_at")
     firsts = dedupe_batch(accepted, nulls_equal=nulls_equal)
     kept = drop_already_loaded(firsts, raw).select(*CONFORMED_COLUMNS, ntz(as_of).alias("loaded_at"))

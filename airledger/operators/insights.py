@@ -125,11 +125,14 @@ def station_hotspots(analytics: DataFrame, pollutant: str = "no2") -> DataFrame:
     per_station = analytics.groupBy("station_code").agg(
         F.avg(col).alias("station_mean"), F.count(F.lit(1)).alias("readings")
     )
-    return per_station.select(
+    with_overall = per_station.withColumn("overall_mean", overall)
+    return with_overall.select(
         "station_code",
         "station_mean",
-        overall.alias("overall_mean"),
-        F.try_divide((F.col("station_mean") - overall) * 100.0, overall).alias("pct_vs_overall"),
+        "overall_mean",
+        F.try_divide((F.col("station_mean") - F.col("overall_mean")) * 100.0, F.col("overall_mean")).alias(
+            "pct_vs_overall"
+        ),
         "readings",
     )
 
