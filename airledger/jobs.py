@@ -217,6 +217,14 @@ def station_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.station_gaps(tables.analytics(spark, tables_dir))
 
 
+def station_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.station_daily_trend(tables.analytics(spark, tables_dir))
+
+
+def pm_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.pm_correlation(tables.analytics(spark, tables_dir))
+
+
 def pm25_quantiles_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.pm25_quantiles_by_station(tables.analytics(spark, tables_dir))
 
