@@ -148,17 +148,22 @@ def dedupe_batch(accepted: DataFrame, nulls_equal: bool = False, order: tuple[st
     )
 
 
-def drop_already_loaded(batch: DataFrame, raw: DataFrame) -> DataFrame:
+def drop_already_loaded(batch: DataFrame, raw: DataFrame, time_range: tuple | None = None) -> DataFrame:
     """Batch lines whose reading key no stored raw row holds (plain equality: NULLs never match).
 
     The stored side is restricted to the batch's reading dates first; that date list has one
-    row per calendar day, so broadcasting it is bounded whatever the data volume.
+    row per calendar day, so broadcasting it is bounded whatever the data volume. When the
+    caller knows the batch's earliest and latest reading time (``time_range``), that range is
+    also pushed into the raw scan, where file statistics skip history that cannot match.
     """
     days = (
         batch.select(F.col("measurement_date").cast("date").alias("_day"))
         .filter(F.col("_day").isNotNull())
         .distinct()
     )
+    if time_range is not None and time_range[0] is not None:
+        lo, hi = time_range
+        raw = raw.filter(F.col("measurement_date").between(ntz(lo), ntz(hi)))
     stored = raw.select(*[F.col(k).alias(f"_r_{k}") for k in READING_KEY])
     stored = stored.filter(~key_has_null(tuple(f"_r_{k}" for k in READING_KEY)))
     stored = stored.join(
