@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from airledger.functions.parsing import is_valid_number, parse_number, parse_reading_time
+from airledger.functions.parsing import is_missing_token, parse_number, parse_reading_time
 from airledger.functions.timeparts import ntz
 from airledger.sources.tables import spread
 from airledger.schema import (
@@ -64,24 +64,25 @@ def annotate(landed: DataFrame, as_of: Column) -> DataFrame:
     passthrough = [c for c in landed.columns if c not in LANDED_TEXT_COLUMNS]
     # Stage 1: parse each cell once. Later stages only read these results, and Spark does not
     # merge a projection into one that would evaluate its expensive expressions twice.
-    bad_number = None
-    for p in POLLUTANTS:
-        bad = t[p].isNotNull() & ~is_valid_number(t[p])
-        bad_number = bad if bad_number is None else bad_number | bad
     parsed = landed.select(
         *passthrough,
         parse_reading_time(t["measurement_date"]).alias("_time"),
         F.trim(t["station_code"]).alias("_code"),
-        bad_number.alias("_bad_number"),
         *[parse_number(t[p]).alias(p) for p in POLLUTANTS],
         *[t[c].alias(f"_t_{c}") for c in LANDED_TEXT_COLUMNS],
     )
+    # A cell is a bad number when it was sent, is not a missing token, and did not parse.
+    bad_number = None
+    for p in POLLUTANTS:
+        text = F.col(f"_t_{p}")
+        bad = text.isNotNull() & F.col(p).isNull() & ~is_missing_token(text)
+        bad_number = bad if bad_number is None else bad_number | bad
     time_text = F.col("_t_measurement_date")
     code = F.col("_code")
     name = F.col("_t_station_name")
     reason = (
         F.when(time_text.isNotNull() & F.col("_time").isNull(), F.lit(REJECT_BAD_TIME))
-        .when(F.col("_bad_number"), F.lit(REJECT_BAD_NUMBER))
+        .when(bad_number, F.lit(REJECT_BAD_NUMBER))
         .when(F.coalesce(F.length(code) > MAX_CODE_LENGTH, F.lit(False)), F.lit(REJECT_CODE_TOO_LONG))
         .when(F.coalesce(F.length(name) > MAX_NAME_LENGTH, F.lit(False)), F.lit(REJECT_NAME_TOO_LONG))
     )
