@@ -59,3 +59,22 @@ def test_redelivered_files_match_reference_sql_where_resends_exist(spark, data_r
     got = oracle.rows_of_spark(jobs.redelivered_files(spark, folder))
     want = oracle.rows_of_duck(oracle.duck(folder), ingest.REDELIVERED_FILES_SQL)
     assert got and oracle.diff(got, want) is None
+
+
+def test_export_writes_one_named_csv(spark, sf001, scratch):
+    import glob
+
+    from airledger.operators import dashboard
+    from airledger.schema import Filters
+    from airledger.sources import files, tables
+
+    rows = dashboard.recent_detail(tables.analytics(spark, sf001), Filters(), limit=500)
+    as_of = dt.datetime(2024, 4, 1, 2, 30, 5)
+    path = files.export_csv(rows, scratch, as_of)
+    local = path.replace("file:", "")
+    assert local.endswith("/pollution_data_20240401_023005.csv")
+    assert glob.glob(f"{scratch.replace('file:', '')}/*") == [local]
+    with open(local) as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == ",".join(dashboard.DETAIL_COLUMNS)
+    assert len(lines) == 501
