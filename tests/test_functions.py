@@ -125,3 +125,13 @@ def test_parse_reading_time(spark, text, expected):
 )
 def test_parse_number(spark, text, expected):
     assert one(spark, parse_number(F.col("t")), text, "t string") == expected
+
+
+@pytest.mark.parametrize(
+    "text,valid",
+    [("12.5", True), (" 7 ", True), ("NA", True), ("", True), ("null", True), ("1,5", False), ("inf", False), ("-", False), ("#VALUE!", False)],
+)
+def test_is_valid_number(spark, text, valid):
+    from airledger.functions import is_valid_number
+
+    assert one(spark, is_valid_number(F.col("t")), text, "t string") is valid
