@@ -51,9 +51,14 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows whose texts hold about ``most`` bytes; a longer text goes alone."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+def slices(
+    batch: pa.RecordBatch, column: str, most: int = CHUNK_BYTES, row_bytes: int = 64
+) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows that need about ``most`` bytes; a longer text goes alone.
+
+    A row needs its text's bytes and ``row_bytes`` more for what the operator keeps about it.
+    """
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False) + row_bytes
     start = held = 0
     for i, n in enumerate(sizes):
         if held and held + n > most:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airledger.llm import exact_dedup, mixing, near_dedup, quality_rules, secret_scan, warc
+from airledger.llm import exact_dedup, language_id, mixing, near_dedup, quality_rules, secret_scan, text_scoring, warc
+from airledger.llm.common import crc32_of_id
 from airledger.session import scratch_path
 from airledger.sources.tables import read_table
 
@@ -32,6 +34,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.archived_pages(warc.archive_pages(read_table(spark, tables_dir, "pages")))
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a quarter of them is held out from learning."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = crc32_of_id("doc_id") % 4 == 2
+    model = language_id.fit_languages(documents.where(~held_out))
+    return language_id.identify_languages(documents, model).withColumn("held_out", held_out)
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
@@ -40,3 +50,11 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), width=4)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document; a seventh of them is held out from learning."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = crc32_of_id("doc_id") % 7 == 2
+    model = text_scoring.learn_corpus(documents.where(~held_out))
+    return text_scoring.score_texts(documents, model).withColumn("held_out", held_out)

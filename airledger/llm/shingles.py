@@ -12,8 +12,8 @@ from airledger.llm.common import ASCII_LOWER, utf8
 _RANDOM = np.random.default_rng(20240101)
 #: A random number per byte; upper-case A-Z share those of their lower case.
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)[np.frombuffer(ASCII_LOWER, np.uint8)]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 2**64)
 
@@ -39,7 +39,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, at = utf8(texts)
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~IS_SPACE[data]
     turns = np.diff(inside)
     cuts = at[1:-1]  # a text's end also ends its last word
     joined = cuts[(cuts > 0) & (cuts < len(data))]
