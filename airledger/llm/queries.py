@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm import exact_dedup, language_id, mixing, near_dedup, quality_rules, secret_scan, text_scoring, warc
+from airledger.llm import exact_dedup, language_id, mixing, near_dedup, pieces, quality_rules, repeated_text, secret_scan, text_scoring, warc
 from airledger.llm.common import crc32_of_id
 from airledger.session import scratch_path
 from airledger.sources.tables import read_table
@@ -58,3 +60,22 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = crc32_of_id("doc_id") % 7 == 2
     model = text_scoring.learn_corpus(documents.where(~held_out))
     return text_scoring.score_texts(documents, model).withColumn("held_out", held_out)
+
+
+def unrepeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once text of earlier documents is removed."""
+    cut = repeated_text.remove_repeated_text(read_table(spark, tables_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("remaining")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as pieces of the public 32,000-piece vocabulary, checked by decoding them again."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    model = pieces.PieceModel.load(os.path.join(folder, "piece_bpe_32k.model"))
+    return pieces.encode_documents(read_table(spark, tables_dir, "documents"), model)

@@ -25,7 +25,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     steps[:1] = 1
     return np.multiply.accumulate(steps)
@@ -49,8 +49,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if len(starts) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _powers(_UNBASE, len(data))[starts]
+    np.cumsum(_BYTE[data] * powers(_BASE, len(data)), out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * powers(_UNBASE, len(data))[starts]
     return mixed(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, at)
 
 
