@@ -13,8 +13,7 @@ import numpy as np
 
 from airledger.llm.shingles import mixed, powers
 
-#: Two odd bases for the hashes of long strings; together they tell apart any number of strings.
-_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+_BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(20240202).integers(1, 2**63, 256, dtype=np.uint64)
 
 
@@ -34,10 +33,10 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     eight = np.empty(len(data) - 7 if n else 0, np.uint64)
     for k in range(min(8, len(eight))):
         eight[k::8] = np.frombuffer(data[k : k + (len(data) - k) // 8 * 8].tobytes(), "<u8")
-    found = eight[:n] * np.uint64(_BASES[0])
+    found = eight[:n] * np.uint64(_BASE)
     for k in (8, length - 8):
         found = (found ^ (found >> np.uint64(32))) + eight[k : k + n]
-        found *= np.uint64(_BASES[1])
+        found *= np.uint64(0xC2B2AE3D27D4EB4F)
     return found ^ (found >> np.uint64(29))
 
 
@@ -70,12 +69,13 @@ def anchored_runs(data: np.ndarray, at: np.ndarray, window: int, length: int) ->
     return Runs(np.searchsorted(at, first, "right") - 1, anchor, first, last, hashes[anchor])
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two numbers for the bytes of each span."""
-    found = []
-    for base in _BASES:
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[data] * powers(base, len(data)), out=sums[1:])
-        back = powers(pow(base, -1, 2**64), len(data) + 1)
-        found.append(mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64)))
-    return found[0], found[1]
+class SpanHashes:
+    """Hashes of any spans of the same bytes, from running sums."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTES[data] * powers(_BASE, len(data)), out=self.sums[1:])
+        self.back = powers(pow(_BASE, -1, 2**64), len(data) + 1)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))

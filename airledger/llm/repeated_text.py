@@ -7,7 +7,9 @@ passages share (see :mod:`airledger.llm.anchors`):
 1. the short string at each anchor; one that a single document holds cannot lie in a repeat;
 2. of the others, the span of all windows that the anchor stands for; most repeats go on beyond it, so
    one comparison settles all its windows;
-3. where equal anchors have different spans, at the edges of repeats, each window by itself.
+3. where equal anchors have different spans, at the edges of repeats, the anchor's string grown by 15
+   bytes to either side; each window holds one of the two;
+4. of windows that hold a shared one, each by itself.
 
 Every ranking is a grouping that keeps the smallest document id, combined in the map tasks first, so
 a passage in very many documents is no single task's work.
@@ -23,12 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.anchors import Runs, anchored_runs, span_hashes
+from airledger.llm.anchors import SpanHashes, anchored_runs, string_hashes
 from airledger.llm.common import id_and_text, slices, utf8, written
 
 #: Shortest repeat that is removed, and the length of the strings that anchors are chosen by, in bytes.
 WINDOW = 50
 SEED = 20
+#: Every window around an anchor holds the anchor's string with so many more bytes before it or after it.
+_GROWN = (WINDOW - SEED) // 2
 
 
 def _free_shuffles(docs: DataFrame) -> None:
@@ -37,21 +41,19 @@ def _free_shuffles(docs: DataFrame) -> None:
     docs.sparkSession.sparkContext._jvm.System.gc()
 
 
-def _over_texts(
-    rows: DataFrame, found: Callable[[pa.RecordBatch, np.ndarray, np.ndarray, Runs], dict], schema: str
-) -> DataFrame:
-    """Applies ``found`` to the bytes, bounds and anchors of many texts at once."""
+def _over_texts(rows: DataFrame, found: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], dict], schema: str) -> DataFrame:
+    """Applies ``found`` to the bytes and bounds of many texts at once."""
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                data, at = utf8(part.column("text"))
-                yield pa.RecordBatch.from_pydict(found(part, data, at, anchored_runs(data, at, WINDOW, SEED)))
+                yield pa.RecordBatch.from_pydict(found(part, *utf8(part.column("text"))))
 
     return rows.mapInArrow(over, schema)
 
 
-def _anchors(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray, runs: Runs) -> dict:
+def _anchors(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> dict:
+    runs = anchored_runs(data, at, WINDOW, SEED)
     return {
         "key": runs.key.view(np.int64),
         "doc_id": part.column("doc_id").take(pa.array(runs.text)),
@@ -59,49 +61,61 @@ def _anchors(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray, runs: Runs)
     }
 
 
-def _chosen(part: pa.RecordBatch, at: np.ndarray, runs: Runs) -> np.ndarray:
-    """Which of the anchors are among the row's ``places``."""
+def _spans(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> dict:
+    """The span of each anchor that is among the row's ``places``."""
+    runs = anchored_runs(data, at, WINDOW, SEED)
     places = part.column("places")
     wanted = places.flatten().to_numpy() + np.repeat(at[:-1], places.value_lengths().to_numpy())
-    return np.flatnonzero(np.isin(runs.anchor, wanted))
-
-
-def _spans(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray, runs: Runs) -> dict:
-    chosen = _chosen(part, at, runs)
-    text, first, last = runs.text[chosen], runs.first[chosen], runs.last[chosen]
-    high, low = span_hashes(data, first, last + WINDOW)
+    text, anchor, first, last, key = (x[np.isin(runs.anchor, wanted)] for x in runs)
+    hashes = SpanHashes(data)
+    # A few bits do for the grown strings: they only rule out, and only among equal anchors.
+    before = hashes.of(np.maximum(anchor - _GROWN, at[text]), anchor + SEED)
+    after = hashes.of(anchor, np.minimum(anchor + SEED + _GROWN, at[text + 1]))
     return {
         "doc_id": part.column("doc_id").take(pa.array(text)),
-        "place": runs.anchor[chosen] - at[text],
-        "start": first - at[text],
-        "stop": last + WINDOW - at[text],
-        "key": runs.key[chosen].view(np.int64),
-        "high": high.view(np.int64),
-        "low": low.view(np.int64),
+        "place": (anchor - at[text]).astype(np.int32),
+        "start": (first - at[text]).astype(np.int32),
+        "stop": (last + WINDOW - at[text]).astype(np.int32),
+        "key": key.view(np.int64),
+        "span": hashes.of(first, last + WINDOW).view(np.int64),
+        "before": (before >> np.uint64(40)).astype(np.int32),
+        "after": (after >> np.uint64(40)).astype(np.int32),
     }
 
 
-def _windows(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray, runs: Runs) -> dict:
-    chosen = _chosen(part, at, runs)
-    sizes = runs.last[chosen] - runs.first[chosen] + 1
-    starts = np.arange(int(sizes.sum())) + np.repeat(runs.first[chosen] - (np.cumsum(sizes) - sizes), sizes)
-    text = np.repeat(runs.text[chosen], sizes)
-    high, low = span_hashes(data, starts, starts + WINDOW)
+def _windows(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> dict:
+    """Every window that starts in one of the row's ``places``, which are ranges here."""
+    places = part.column("places")
+    text = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+    first, last = (x.to_numpy().astype(np.int64) for x in places.flatten().flatten())
+    sizes = last - first + 1
+    starts = np.arange(int(sizes.sum())) + np.repeat(first + at[text] - (np.cumsum(sizes) - sizes), sizes)
+    text = np.repeat(text, sizes)
     return {
         "doc_id": part.column("doc_id").take(pa.array(text)),
-        "start": starts - at[text],
-        "high": high.view(np.int64),
-        "low": low.view(np.int64),
+        "start": (starts - at[text]).astype(np.int32),
+        "key": string_hashes(data, SEED)[starts].view(np.int64),
+        "span": SpanHashes(data).of(starts, starts + WINDOW).view(np.int64),
     }
 
 
 def _held_earlier(strings: DataFrame) -> DataFrame:
-    """Adds ``earlier``: whether a document with a smaller id holds the same string."""
-    first = strings.groupBy("high", "low").agg(F.min("doc_id").alias("first_id"))
-    return strings.join(first, ["high", "low"]).withColumn("earlier", F.col("first_id") < F.col("doc_id"))
+    """Adds ``earlier``: whether a document with a smaller id holds the same string.
+
+    ``key`` and ``span`` are independent hashes of its start or anchor and of the whole.
+    """
+    first = strings.groupBy("key", "span").agg(F.min("doc_id").alias("first_id"))
+    return strings.join(first, ["key", "span"]).withColumn("earlier", F.col("first_id") < F.col("doc_id"))
+
+
+def _shared(strings: DataFrame, *columns: str) -> DataFrame:
+    """The values of ``columns`` that two documents or more have."""
+    found = strings.groupBy(*columns).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    return found.where("least < most").select(*columns)
 
 
 def _with_text(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Texts with all their ``places``; texts without any are left out."""
     return rows.join(places.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "doc_id")
 
 
@@ -110,27 +124,47 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
 
     They may overlap, and together they cover every such string of ``rows`` (``doc_id``, ``text``).
     """
-    anchors = _over_texts(rows, _anchors, "key long, doc_id long, place long")
-    shared = anchors.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    shared = written(shared.where("least < most").select("key"), "shared-strings")
+    # A copy of a whole text loses all of it; what it shares with others, the first of the copies does too.
+    sizes = rows.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("stop"))
+    first = sizes.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    copies = written(sizes.join(first, "digest").where("first_id < doc_id").drop("digest", "first_id"), "whole-copies")
+    firsts = rows.join(copies, "doc_id", "left_anti")
+
+    anchors = _over_texts(firsts, _anchors, "key long, doc_id long, place long")
+    shared = written(_shared(anchors, "key"), "shared-strings")
     _free_shuffles(rows)
     live = written(anchors.join(shared, "key", "left_semi").select("doc_id", "place"), "shared-anchors")
     _free_shuffles(rows)
 
-    schema = "doc_id long, place long, start long, stop long, key long, high long, low long"
+    schema = "doc_id long, place int, start int, stop int, key long, span long, before int, after int"
     spans = written(_over_texts(_with_text(rows, live), _spans, schema), "anchor-spans")
     _free_shuffles(rows)
-    differ = spans.groupBy("key").agg(F.min("high").alias("least"), F.max("high").alias("most")).where("least < most")
+    differ = spans.groupBy("key").agg(F.min("span").alias("least"), F.max("span").alias("most")).where("least < most")
     settled = _held_earlier(spans).join(differ.select("key", F.lit(True).alias("differ")), "key", "left")
-    settled = settled.where("earlier OR differ").select("doc_id", "place", "start", "stop", "earlier")
-    settled = written(settled, "settled-spans")
+    for c in ("key", "before", "after"):
+        settled = settled.withColumn(c, F.when(~F.col("earlier"), F.col(c)))  # of no more use once settled
+    settled = written(settled.where("earlier OR differ").drop("span", "differ", "first_id"), "settled-spans")
     _free_shuffles(rows)
 
-    edges = _with_text(rows, settled.where("NOT earlier").select("doc_id", "place"))
-    windows = written(_over_texts(edges, _windows, "doc_id long, start long, high long, low long"), "edge-windows")
-    repeats = _held_earlier(windows).where("earlier")
-    whole = settled.where("earlier").select("doc_id", "start", "stop")
-    return whole.unionByName(repeats.select("doc_id", "start", (F.col("start") + WINDOW).alias("stop")))
+    edges = settled.where("NOT earlier")
+    for side in ("before", "after"):
+        shared = _shared(edges, "key", side).withColumn(f"{side}_shared", F.lit(True))
+        edges = edges.join(shared, ["key", side], "left")
+    middle = F.col("place") - _GROWN
+    first = F.when(F.col("before_shared"), F.col("start")).otherwise(F.greatest("start", middle))
+    last = F.when(F.col("after_shared"), F.col("stop") - WINDOW).otherwise(F.least(F.col("stop") - WINDOW, middle))
+    ranges = edges.where("before_shared OR after_shared").select(
+        "doc_id", F.struct(first.alias("first"), last.alias("last")).alias("place")
+    )
+    ranges = ranges.where("place.first <= place.last")
+    schema = "doc_id long, start int, key long, span long"
+    windows = written(_over_texts(_with_text(rows, ranges), _windows, schema), "edge-windows")
+    _free_shuffles(rows)
+    repeats = _held_earlier(windows).where("earlier").select("doc_id", "start", (F.col("start") + WINDOW).alias("stop"))
+    repeats = written(repeats, "repeated-windows")
+    _free_shuffles(rows)
+    whole = copies.where(F.col("stop") >= WINDOW).select("doc_id", F.lit(0).alias("start"), "stop")
+    return settled.where("earlier").select("doc_id", "start", "stop").unionByName(repeats).unionByName(whole)
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -155,7 +189,7 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
     spans = repeated_spans(rows).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+        runs = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
         for batch in batches:
             sizes, removed, remaining = [], [], []
             for text, spans in zip(batch.column("text"), batch.column("spans")):
@@ -170,5 +204,5 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
                 ["doc_id", "n_bytes", "removed", "remaining"],
             )
 
-    schema = "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, remaining binary"
+    schema = "doc_id long, n_bytes long, removed array<struct<start: int, stop: int>>, remaining binary"
     return rows.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
