@@ -36,9 +36,13 @@ _GROWN = (WINDOW - SEED) // 2
 
 
 def _free_shuffles(docs: DataFrame) -> None:
-    """Lets Spark delete the shuffle files of steps whose results are written; it does so on collection."""
-    gc.collect()
-    docs.sparkSession.sparkContext._jvm.System.gc()
+    """Lets Spark delete the shuffle files of steps whose results are written.
+
+    It does so once the driver has collected all that refers to them, which takes two passes.
+    """
+    for _ in range(2):
+        gc.collect()
+        docs.sparkSession.sparkContext._jvm.System.gc()
 
 
 def _over_texts(rows: DataFrame, found: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], dict], schema: str) -> DataFrame:
