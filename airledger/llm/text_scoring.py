@@ -22,7 +22,9 @@ TRIE_GRAMS = 1_500_000
 FREQUENT_WORDS = 1_000_000
 #: Stands for the end of a text among the words.
 END_WORD = 1
-_TALLIED = 4_000_000
+_TALLIED = 1_500_000
+#: Bytes of text looked at together; a byte takes about 100 more while it is scored.
+_TOGETHER = 1 << 20
 _WORD, _GRAM = 0, 1
 
 
@@ -60,7 +62,7 @@ def count_corpus(texts: DataFrame) -> DataFrame:
             )
 
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _TOGETHER):
                 words, _ = word_hashes(part.column("text"))
                 tallies[_WORD].add(np.append(words, np.full(part.num_rows, END_WORD, np.uint64)))
                 tallies[_GRAM].add(stream(part.column("text"))[0])
@@ -131,7 +133,7 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
         trie, frequent, log_counts = held.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _TOGETHER):
                 grams, bounds = stream(part.column("text"))
                 score = np.add.reduceat(trie.log10(grams), bounds[:-1])
                 words, first = word_hashes(part.column("text"))
