@@ -181,7 +181,9 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     revisit: as its headers say) and ``payload`` (null for a revisit).
     """
     starts = F.explode(F.expr(f"sequence(0L, bytes - 1, {int(range_bytes)}L)"))
-    ranges = files.where("bytes > 0").select("path", "bytes", starts.alias("start")).repartition("path", "start")
+    ranges = files.where("bytes > 0").select("path", "bytes", starts.alias("start"))
+    # The rows are tiny and their work is not: a stated number of partitions keeps them apart.
+    ranges = ranges.repartition(max(1, ranges.count()))
     kinds = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.binary()]
     names = [part.split()[0] for part in RECORDS.split(", ")]
 
