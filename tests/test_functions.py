@@ -135,3 +135,18 @@ def test_is_valid_number(spark, text, valid):
     from airledger.functions import is_valid_number
 
     assert one(spark, is_valid_number(F.col("t")), text, "t string") is valid
+
+
+def test_long_second_fractions_are_cut(spark):
+    df = spark.createDataFrame([("2024-03-01 23:59:59.9999999",)], "t string")
+    assert df.select(parse_reading_time(F.col("t"))).first()[0] == dt.datetime(2024, 3, 1, 23, 59, 59, 999999)
+
+
+def test_wide_csv_files_keep_every_cell(spark, tmp_path):
+    from airledger.sources.files import read_landed_csv
+
+    extra = ",".join(f"x{i}" for i in range(40))
+    (tmp_path / "wide.csv").write_text(f"{extra},Measurement date,Station code,PM2.5\n{extra},2024-03-01 10:00,7,12.5\n")
+    _, lines = read_landed_csv(spark, str(tmp_path / "*.csv"))
+    row = lines.first()
+    assert (row["measurement_date"], row["station_code"], row["pm25"]) == ("2024-03-01 10:00", "7", "12.5")
