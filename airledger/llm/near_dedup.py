@@ -9,7 +9,8 @@ at about the cost of a single round.
 Documents with equal sets are one class. Classes that agree on all rows of a band meet in a bucket.
 There each is compared with the bucket's most connected member, and those left over with everyone
 in the bucket outside their own component, so no pair inside a group of near copies is formed that
-could not add a link. A pair counts only after its full sets were compared.
+could not add a link. Parity bits of the full sets rule out most pairs just short of the similarity
+before their sets are fetched. A pair counts only after its full sets were compared.
 """
 
 from __future__ import annotations
@@ -33,8 +34,11 @@ BANDS, ROWS = 42, 6
 #: Sketches' single bits may differ in so many bins (of 256) before a pair of similarity 0.8 is ruled out:
 #: 26 are expected, and 52 lie 5.5 deviations beyond.
 MOST_DIFFERENT = 52
+#: Parity bits of a set: whether an odd number of its shingles falls on each. Every shingle that only one of
+#: two sets holds turns one bit, so the sets differ in at least as many shingles as bits.
+PARITY_BITS = 1024
 
-SKETCH = "doc_id long, n_shingles long, set_digest binary, bands array<long>, bits array<long>"
+SKETCH = "doc_id long, n_shingles long, set_digest binary, bands array<long>, bits array<long>, parity array<long>"
 
 
 def sketch(shingles: np.ndarray, bins: int = BINS) -> np.ndarray:
@@ -73,24 +77,30 @@ def _single_bits(coordinates: np.ndarray) -> np.ndarray:
     return np.packbits((coordinates & np.uint64(1)).astype(np.uint8)).view(np.int64)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    held = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
 def sketch_documents(rows: DataFrame, width: int) -> DataFrame:
-    """Set size, set digest, band keys and single-bit sketch of each document's shingles."""
+    """Set size, set digest, band keys, single-bit sketch and parity bits of each document's shingles."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, digests, bands, bits = [], [], [], []
+                sizes, digests, bands, bits, parity = [], [], [], [], []
                 for shingles in shingle_sets(part.column("text"), width):
                     coordinates = sketch(shingles) if len(shingles) else None
                     sizes.append(len(shingles))
                     digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                     bands.append(None if coordinates is None else _band_keys(coordinates, BANDS, ROWS))
                     bits.append(None if coordinates is None else _single_bits(coordinates))
+                    parity.append(None if coordinates is None else _parity(shingles))
                 longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(bands, longs), pa.array(bits, longs)],
-                    ["doc_id", "n_shingles", "set_digest", "bands", "bits"],
+                     pa.array(bands, longs), pa.array(bits, longs), pa.array(parity, longs)],
+                    ["doc_id", "n_shingles", "set_digest", "bands", "bits", "parity"],
                 )
 
     return rows.mapInArrow(sketched, SKETCH)
@@ -128,10 +138,14 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(x: str, y: str, percent: int) -> str:
-    """Whether two classes can reach the similarity, by their sizes and single-bit sketches."""
-    differ = " + ".join(f"bit_count({x}.bits[{i}] ^ {y}.bits[{i}])" for i in range(BINS // 64))
+    """Whether two classes can reach the similarity, by their sizes, single-bit sketches and parity bits."""
+
+    def differ(bits: str, n: int) -> str:
+        return "(" + " + ".join(f"bit_count({x}.{bits}[{i}] ^ {y}.{bits}[{i}])" for i in range(n // 64)) + ")"
+
+    apart = f"{100 + percent} * {differ('parity', PARITY_BITS)} <= {100 - percent} * ({x}.n_shingles + {y}.n_shingles)"
     sizes = f"100 * least({x}.n_shingles, {y}.n_shingles) >= {percent} * greatest({x}.n_shingles, {y}.n_shingles)"
-    return f"{sizes} AND {differ} <= {MOST_DIFFERENT}"
+    return f"{sizes} AND {differ('bits', BINS)} <= {MOST_DIFFERENT} AND {apart}"
 
 
 def near_duplicates(
@@ -153,7 +167,7 @@ def near_duplicates(
     sketches = written(sketch_documents(rows, width), "sketches")
 
     classes = sketches.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("class_id"))
-    members = sketches.drop("bands", "bits").join(classes, "set_digest", "left")
+    members = sketches.drop("bands", "bits", "parity").join(classes, "set_digest", "left")
     members = members.withColumn("class_id", F.coalesce("class_id", "doc_id")).drop("set_digest")
     chosen = sketches.alias("s").join(
         classes.alias("c"), F.expr("s.set_digest = c.set_digest AND s.doc_id = c.class_id"), "left_semi"
@@ -161,11 +175,14 @@ def near_duplicates(
     chosen = chosen.dropDuplicates(["doc_id"])
 
     keys = chosen.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    who = [F.bit_xor(F.xxhash64("doc_id", F.lit(seed))).alias(f"who_{seed}") for seed in (0, 1)]
+    shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("held"), *who).where("held > 1")
+    # Close copies meet in most bands; of buckets with the same members, one does.
+    shared = shared.groupBy("held", "who_0", "who_1").agg(F.min("bucket").alias("bucket")).select("bucket", "held")
     meeting = written(keys.join(shared, "bucket"), "buckets")
     # The member that meets most others has the best chance of being what the others were copied from.
     met = meeting.groupBy("doc_id").agg(F.sum("held").alias("met"))
-    nodes = written(chosen.select("doc_id", "n_shingles", "bits").join(met, "doc_id"), "bucket-members")
+    nodes = written(chosen.select("doc_id", "n_shingles", "bits", "parity").join(met, "doc_id"), "bucket-members")
     sets = written(_full_sets(rows.join(nodes, "doc_id", "left_semi"), width), "full-sets").dropDuplicates(["doc_id"])
 
     ranked = meeting.join(nodes.select("doc_id", "met"), "doc_id")
@@ -185,7 +202,9 @@ def near_duplicates(
     )
     mains = grouped.join(leaders.withColumnRenamed("leader", "doc_id"), ["bucket", "doc_id"])
     mains = mains.select("bucket", F.col("doc_id").alias("leader"), F.col("component_id").alias("main"))
-    grouped = grouped.join(mains, "bucket").join(nodes.select("doc_id", "n_shingles", "bits"), "doc_id")
+    grouped = written(grouped.join(mains, "bucket"), "grouped-buckets")
+    unsettled = grouped.where("component_id <> main").select("bucket").distinct()
+    grouped = grouped.join(unsettled, "bucket", "left_semi").join(nodes.drop("met"), "doc_id")
     outside = grouped.where("component_id <> main").alias("x")
     # Two outsiders meet twice; the smaller id asks. The leader has been compared with everyone.
     others = f"""x.bucket = y.bucket AND x.component_id <> y.component_id AND y.doc_id <> y.leader
