@@ -218,11 +218,11 @@ def station_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.station_daily_trend(tables.analytics(spark, tables_dir))
+    return insights.station_daily_trend(tables.raw(spark, tables_dir))
 
 
 def pm_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.pm_correlation(tables.analytics(spark, tables_dir))
+    return insights.pm_correlation(tables.raw(spark, tables_dir))
 
 
 def pm25_quantiles_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:

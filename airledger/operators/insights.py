@@ -489,17 +489,19 @@ FROM n WHERE nx IS NOT NULL AND date_diff('hour', hr, nx) - 1 >= 3
 """
 
 
-def station_daily_trend(analytics: DataFrame) -> DataFrame:
+def station_daily_trend(raw: DataFrame) -> DataFrame:
     """Per station: the least-squares slope of its daily mean PM2.5 against the day number, in
-    µg/m³ per day, over all its dates; a rising slope flags a worsening site.
+    µg/m³ per day, over all dates with a value; a rising slope flags a worsening site.
 
-    Readings first collapse to one mean per station and day (partial aggregation), so the
-    regression aggregate sees one row per station-day.
+    Measured values only: a gap, or a negative error code, is no clean air. Readings first collapse
+    to one mean per station and day (partial aggregation), so the regression aggregate sees one row
+    per station-day.
     """
+    day = F.col("measurement_date").cast("date").alias("measurement_date")
     per_day = (
-        analytics.filter(F.col("station_code").isNotNull() & F.col("measurement_date").isNotNull())
-        .groupBy("station_code", "measurement_date")
-        .agg(F.avg("pm25_clean").alias("_mean"))
+        raw.filter(F.col("station_code").isNotNull() & F.col("measurement_date").isNotNull() & (F.col("pm25") >= 0))
+        .groupBy("station_code", day)
+        .agg(F.avg("pm25").alias("_mean"))
         .withColumn("_day", F.unix_date("measurement_date").cast("double"))
     )
     return per_day.groupBy("station_code").agg(
@@ -510,12 +512,12 @@ def station_daily_trend(analytics: DataFrame) -> DataFrame:
     )
 
 
-def pm_correlation(analytics: DataFrame) -> DataFrame:
-    """Per station: Pearson correlation of PM10 with PM2.5 over its readings, and the mean ratio
-    PM2.5 / PM10 where PM10 is positive. Fine particles are part of PM10, so a low or negative
+def pm_correlation(raw: DataFrame) -> DataFrame:
+    """Per station: Pearson correlation of PM10 with PM2.5 over the readings that hold both, and the
+    mean ratio PM2.5 / PM10 where PM10 is positive. Fine particles are part of PM10, so a low or negative
     correlation, or a ratio above 1, points at a faulty or swapped sensor."""
-    pm10, pm25 = F.col("pm10_clean"), F.col("pm25_clean")
-    return analytics.groupBy("station_code").agg(
+    pm10, pm25 = F.col("pm10"), F.col("pm25")
+    return raw.filter((pm10 >= 0) & (pm25 >= 0)).groupBy("station_code").agg(
         F.count(F.lit(1)).alias("readings"),
         F.corr(pm10, pm25).alias("pm10_pm25_corr"),
         F.avg(F.when(pm10 > 0, pm25 / pm10)).alias("mean_pm25_pm10_ratio"),
@@ -523,15 +525,15 @@ def pm_correlation(analytics: DataFrame) -> DataFrame:
 
 
 STATION_DAILY_TREND_SQL = """
-WITH d AS (SELECT station_code, measurement_date, avg(pm25_clean) AS m FROM analytics_pollution
-           WHERE station_code IS NOT NULL AND measurement_date IS NOT NULL GROUP BY 1, 2)
+WITH d AS (SELECT station_code, CAST(measurement_date AS DATE) AS measurement_date, avg(pm25) AS m FROM raw_pollution
+           WHERE station_code IS NOT NULL AND measurement_date IS NOT NULL AND pm25 >= 0 GROUP BY 1, 2)
 SELECT station_code, count(*) AS days, min(measurement_date) AS first_date, max(measurement_date) AS last_date,
        regr_slope(m, CAST(measurement_date - DATE '1970-01-01' AS DOUBLE)) AS pm25_slope_per_day
 FROM d GROUP BY station_code
 """
 
 PM_CORRELATION_SQL = """
-SELECT station_code, count(*) AS readings, corr(pm10_clean, pm25_clean) AS pm10_pm25_corr,
-       avg(CASE WHEN pm10_clean > 0 THEN pm25_clean / pm10_clean END) AS mean_pm25_pm10_ratio
-FROM analytics_pollution GROUP BY station_code
+SELECT station_code, count(*) AS readings, corr(pm10, pm25) AS pm10_pm25_corr,
+       avg(CASE WHEN pm10 > 0 THEN pm25 / pm10 END) AS mean_pm25_pm10_ratio
+FROM raw_pollution WHERE pm10 >= 0 AND pm25 >= 0 GROUP BY station_code
 """
