@@ -236,7 +236,8 @@ def header_drift(files: DataFrame) -> DataFrame:
     """Per file: expected names missing, unknown names, and whether the known ones moved."""
     names = F.split(F.col("header_line"), ",", -1)
     expected = F.array(*[F.lit(h) for h in EXPECTED_HEADER])
-    present_in_header_order = F.filter(names, lambda x: F.array_contains(expected, x))
+    # A name given twice counts where it stands first.
+    present_in_header_order = F.array_distinct(F.filter(names, lambda x: F.array_contains(expected, x)))
     present_in_expected_order = F.filter(expected, lambda x: F.array_contains(names, x))
     return files.select(
         "file_id",

@@ -491,7 +491,7 @@ FROM n WHERE nx IS NOT NULL AND date_diff('hour', hr, nx) - 1 >= 3
 
 def station_daily_trend(raw: DataFrame) -> DataFrame:
     """Per station: the least-squares slope of its daily mean PM2.5 against the day number, in
-    µg/m³ per day, over all dates with a value; a rising slope flags a worsening site.
+    µg/m³ per day to six decimals, over all dates with a value; a rising slope flags a worsening site.
 
     Measured values only: a gap, or a negative error code, is no clean air. Readings first collapse
     to one mean per station and day (partial aggregation), so the regression aggregate sees one row
@@ -508,7 +508,7 @@ def station_daily_trend(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"),
         F.min("measurement_date").alias("first_date"),
         F.max("measurement_date").alias("last_date"),
-        F.regr_slope(F.col("_mean"), F.col("_day")).alias("pm25_slope_per_day"),
+        F.round(F.regr_slope(F.col("_mean"), F.col("_day")), 6).alias("pm25_slope_per_day"),
     )
 
 
@@ -528,7 +528,7 @@ STATION_DAILY_TREND_SQL = """
 WITH d AS (SELECT station_code, CAST(measurement_date AS DATE) AS measurement_date, avg(pm25) AS m FROM raw_pollution
            WHERE station_code IS NOT NULL AND measurement_date IS NOT NULL AND pm25 >= 0 GROUP BY 1, 2)
 SELECT station_code, count(*) AS days, min(measurement_date) AS first_date, max(measurement_date) AS last_date,
-       regr_slope(m, CAST(measurement_date - DATE '1970-01-01' AS DOUBLE)) AS pm25_slope_per_day
+       round(regr_slope(m, CAST(measurement_date - DATE '1970-01-01' AS DOUBLE)), 6) AS pm25_slope_per_day
 FROM d GROUP BY station_code
 """
 

@@ -150,3 +150,11 @@ def test_wide_csv_files_keep_every_cell(spark, tmp_path):
     _, lines = read_landed_csv(spark, str(tmp_path / "*.csv"))
     row = lines.first()
     assert (row["measurement_date"], row["station_code"], row["pm25"]) == ("2024-03-01 10:00", "7", "12.5")
+
+
+def test_repeated_header_name_is_no_reordering(spark):
+    from airledger.operators.ingest import header_drift
+
+    headers = [(1, "a", "SO2,SO2,NO2"), (2, "b", "NO2,SO2,NO2")]
+    drift = header_drift(spark.createDataFrame(headers, "file_id long, file_name string, header_line string"))
+    assert {r["file_id"]: r["reordered"] for r in drift.collect()} == {1: False, 2: True}
