@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.common import slices, written
+from airledger.llm.gram_tables import context_table, score_grams, seen_grams, suffix
 from airledger.llm.lookup import Lookup
-from airledger.llm.prediction import ORDER, Trie, stream
+from airledger.llm.prediction import ORDER, Trie, stream, suffixes
 from airledger.llm.shingles import word_hashes
 
-#: Most grams of the trie, and most words whose counts every task holds; the most frequent are taken.
-#: Rarer grams are coded in shorter contexts, rarer words get their counts by a join.
+#: Most grams, and most words, that every task holds; the most frequent are taken. What rarer ones add to
+#: a score comes by a join with the tables of all counts.
 TRIE_GRAMS = 1_500_000
 FREQUENT_WORDS = 1_000_000
 #: Stands for the end of a text among the words.
@@ -76,8 +77,8 @@ def count_corpus(texts: DataFrame) -> DataFrame:
     return found.groupBy("kind", "key").agg(F.sum("held").alias("held"))
 
 
-def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys above the lowest count that at most ``most`` keys reach, and their counts."""
+def most_frequent(counts: DataFrame, most: int, value: str = "held") -> tuple[np.ndarray, np.ndarray]:
+    """The keys above the lowest count that at most ``most`` keys reach, and their counts or another value."""
     level = F.floor(F.log2("held") * 4)
     bound, held = None, 0
     for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
@@ -87,15 +88,31 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
         bound = row["level"]
     if bound is None:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    rows = counts.where(level >= bound).select("key", "held").toArrow()
-    return rows["key"].to_numpy().view(np.uint64), rows["held"].to_numpy()
+    rows = counts.where(level >= bound).select("key", value).toArrow()
+    return rows["key"].to_numpy().view(np.uint64), rows[value].to_numpy()
+
+
+class FrequentGrams:
+    """Probabilities of frequent grams of the highest order, where the trie of all grams is too large."""
+
+    def __init__(self, grams: np.ndarray, scores: np.ndarray):
+        self.grams = Lookup(grams)
+        self.scores = np.append(scores, np.nan)  # place -1: not held
+
+    def log10(self, grams: np.ndarray) -> np.ndarray:
+        """The log10 probability of each gram's last byte after its context; NaN if it is not held."""
+        return self.scores[self.grams.find(suffixes(grams, ORDER))]
 
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """The trie and the frequent words' counts, as every task holds them, and the table of all counts."""
+    """Grams and the frequent words' counts, as every task holds them, and the tables of all counts.
 
-    trie: Trie
+    ``gram_tables`` (all grams, all contexts) is None if the tasks hold the trie of all grams.
+    """
+
+    grams: Trie | FrequentGrams
+    gram_tables: tuple[DataFrame, DataFrame] | None
     frequent: Lookup
     log_counts: np.ndarray
     counts: DataFrame
@@ -110,12 +127,18 @@ def learn_corpus(texts: DataFrame) -> CorpusModel:
     tokens, distinct = words.agg(F.coalesce(F.sum("held"), F.lit(0)), F.count(F.lit(1))).first()
     if not tokens:
         raise ValueError("no text to learn from")
-    lengths = F.explode(F.array(*(F.lit(k) for k in range(ORDER + 1)))).alias("k")
-    suffix = F.expr("(key & (shiftleft(1L, 8 * (k + 1)) - 1)) | shiftleft(CAST(k + 1 AS LONG), 56)").alias("key")
-    grams = counts.where(F.col("kind") == _GRAM).select("key", "held", lengths).select(suffix, "held")
-    keys, held = most_frequent(written(grams.groupBy("key").agg(F.sum("held").alias("held")), "grams"), TRIE_GRAMS)
+    lengths = F.explode(F.sequence(F.lit(1), F.lit(ORDER + 1))).alias("length")
+    grams = counts.where(F.col("kind") == _GRAM).select("key", "held", lengths)
+    grams = grams.select(suffix("key", "length").alias("key"), "held").groupBy("key").agg(F.sum("held").alias("held"))
+    grams = written(grams, "grams")
+    if grams.count() <= TRIE_GRAMS:
+        rows = grams.toArrow()
+        held, tables = Trie(rows["key"].to_numpy().view(np.uint64), rows["held"].to_numpy()), None
+    else:
+        tables = grams, context_table(grams)
+        held = FrequentGrams(*most_frequent(seen_grams(*tables), TRIE_GRAMS, "score"))
     frequent, often = most_frequent(words, FREQUENT_WORDS)
-    return CorpusModel(Trie(keys, held), Lookup(frequent), np.log10(often + 1.0), words, tokens, distinct)
+    return CorpusModel(held, tables, Lookup(frequent), np.log10(often + 1.0), words, tokens, distinct)
 
 
 def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
@@ -126,16 +149,19 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
     context). A-Z count as a-z. A null text is empty: its end alone is scored.
     """
     rows = docs.select("doc_id", "text")
-    held = docs.sparkSession.sparkContext.broadcast((model.trie, model.frequent, model.log_counts))
+    held = docs.sparkSession.sparkContext.broadcast((model.grams, model.frequent, model.log_counts))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, frequent, log_counts = held.value
+        known_grams, frequent, log_counts = held.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch, "text", _TOGETHER):
                 grams, bounds = stream(part.column("text"))
-                score = np.add.reduceat(trie.log10(grams), bounds[:-1])
+                score = known_grams.log10(grams)
+                lacking = np.isnan(score)
+                score = np.add.reduceat(np.where(lacking, 0.0, score), bounds[:-1])
+                open_ = np.append(0, np.cumsum(lacking))[bounds]
                 words, first = word_hashes(part.column("text"))
                 ends = np.arange(1, len(first))
                 words = np.insert(words, first[1:], np.uint64(END_WORD))
@@ -153,12 +179,16 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
                         pa.array(base),
                         pa.array(score),
                         pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(words[~known].view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(open_, pa.int32()), pa.array(grams[lacking].view(np.int64))),
                     ],
-                    ["row", "doc_id", "n_tokens", "n_frequent", "frequent_score", "score", "rare"],
+                    ["row", "doc_id", "n_tokens", "n_frequent", "frequent_score", "score", "rare", "open"],
                 )
                 row += part.num_rows
 
-    schema = f"row long, doc_id {kind}, n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>"
+    schema = (
+        f"row long, doc_id {kind}, n_tokens long, n_frequent long, frequent_score double, score double, "
+        "rare array<long>, open array<long>"
+    )
     scores = written(rows.mapInArrow(scored, schema), "text-scores")
     rare = scores.select("row", F.explode("rare").alias("key")).join(model.counts, "key")
     rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("held") + 1)).alias("rare_score"))
@@ -167,11 +197,18 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
         + F.coalesce("rare_score", F.lit(0.0))
         - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1)))
     )
+    score = F.col("score")
+    if model.gram_tables:
+        lacking = scores.select("row", F.explode("open").alias("gram")).withColumn("key", suffix("gram", str(ORDER + 1)))
+        found = score_grams(lacking.select("key").distinct(), *model.gram_tables).withColumnRenamed("score", "open_score")
+        found = lacking.join(found, "key").groupBy("row").agg(F.sum("open_score").alias("open_score"))
+        scores = scores.join(found, "row", "left")
+        score += F.coalesce("open_score", F.lit(0.0))
     return scores.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        score.alias("score"),
     )
