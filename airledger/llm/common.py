@@ -14,6 +14,8 @@ from airledger.session import scratch_path
 
 #: Bytes of text that one step of a numpy operator handles at a time; bounds a task's memory.
 CHUNK_BYTES = 4 << 20
+#: The column that tells rows apart whose ids do not.
+ROW = "_row"
 
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123))
@@ -35,10 +37,25 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, all columns, whose id is among ``kept``'s ``doc_id`` values."""
-    wanted = kept.select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(wanted, docs[id_column].eqNullSafe(wanted["_kept_id"]), "left_semi")
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows as a written table in which each has a number of its own, ``ROW``; ids may be null or repeat."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, group: str, largest: bool = False) -> DataFrame:
+    """The number, as ``doc_id``, of the row with the smallest or largest id in each group.
+
+    ``groups`` tells the ``group`` of each of the numbered ``rows``, with the number as ``doc_id``. A null
+    id loses to any other; of rows with equal ids one stays.
+    """
+    members = groups.select(F.col("doc_id").alias(ROW), group).join(rows.select("doc_id", ROW), ROW)
+    best = F.max(F.struct("doc_id", ROW)) if largest else F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW))
+    return members.groupBy(group).agg(best[ROW].alias("doc_id"))
+
+
+def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered rows whose number is among ``kept``'s ``doc_id`` values, without the number."""
+    return rows.join(kept.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.common import id_and_text, keep_rows
+from airledger.llm.common import ROW, id_and_text, keep_rows, numbered, one_of_each
 
 SALTS = 16
 
@@ -56,4 +56,6 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without the copies that lose to another row; all columns stay."""
-    return keep_rows(docs, exact_duplicates(docs).where("kept"))
+    rows = numbered(docs)
+    copies = exact_duplicates(rows, id_column=ROW)
+    return keep_rows(rows, one_of_each(rows, copies, "text_sha256", largest=True))

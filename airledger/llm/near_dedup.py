@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.common import id_and_text, keep_rows, slices, written
+from airledger.llm.common import ROW, id_and_text, keep_rows, numbered, one_of_each, slices, written
 from airledger.llm.components import connected_components
 from airledger.llm.shingles import mixed, shingle_sets
 
@@ -223,4 +223,5 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with one of each group of near duplicates; all columns stay."""
-    return keep_rows(docs, near_duplicates(docs).where("kept"))
+    rows = numbered(docs)
+    return keep_rows(rows, one_of_each(rows, near_duplicates(rows, id_column=ROW), "component_id"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.common import keep_rows, words, written
+from airledger.llm.common import ROW, keep_rows, numbered, words, written
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _SYMBOLS = b"#*$%&|<>"
@@ -177,4 +177,7 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass every quality rule; all columns stay."""
-    return keep_rows(docs, judge_quality(docs, labels).where("kept"))
+    rows = numbered(docs)
+    good = labels.where("quality = 1").select("doc_id", "quality").distinct()
+    good = good.join(rows.select("doc_id", ROW), "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
+    return keep_rows(rows, judge_quality(rows.withColumn("doc_id", F.col(ROW)), good).where("kept"))
