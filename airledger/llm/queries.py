@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm import exact_dedup, language_id, mixing, near_dedup, pieces, quality_rules, repeated_text, secret_scan, text_scoring, warc
+from airledger.llm import (
+    exact_dedup, language_id, mixing, near_dedup, phrases, pieces, quality_rules, repeated_text, secret_scan, text_scoring, warc,
+)
 from airledger.llm.common import crc32_of_id
 from airledger.session import scratch_path
 from airledger.sources.tables import read_table
@@ -79,3 +81,8 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     model = pieces.PieceModel.load(os.path.join(folder, "piece_bpe_32k.model"))
     return pieces.encode_documents(read_table(spark, tables_dir, "documents"), model)
+
+
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
