@@ -12,6 +12,7 @@ they share one of their first few signatures. All column expressions are Spark's
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,18 +44,23 @@ def signatures(text: Column, anchors: tuple[str, ...] = ANCHORS, chain: int = CH
     text = F.coalesce(text, F.lit(""))
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: (w != "") & ~w.isin(*FUNCTION_WORDS))
 
-    def of(words: Column) -> Column:
-        content = F.filter(words, lambda w: ~w.isin(*anchors))
+    def of(words: Column, content: Column) -> Column:
         marks = F.filter(F.transform(words, lambda w, i: F.when(w.isin(*anchors), i)), lambda i: i.isNotNull())
         # So many content words stand before the j-th anchor, at place i.
         starts = F.transform(marks, lambda i, j: i - j)
-        starts = F.when(F.size(marks) > 0, starts).otherwise(F.sequence(F.lit(0), F.size(content)))
+        starts = F.when(F.size(words) > F.size(content), starts).otherwise(F.sequence(F.lit(0), F.size(content)))
         starts = F.filter(starts, lambda i: i < F.size(content))
         found = F.transform(starts, lambda i: F.xxhash64(F.slice(content, i + 1, chain)))
-        return F.when(F.size(found) > 0, F.array_sort(F.array_distinct(found)))
+        return F.array_sort(F.array_distinct(found))
 
-    # A lambda's argument is worked out once, however often it is used.
-    return F.coalesce(F.get(F.transform(F.array(words), of), F.lit(0)), F.array(F.xxhash64(text)))
+    content = lambda words: F.filter(words, lambda w: ~w.isin(*anchors))
+    found = _let(words, lambda words: _let(content(words), lambda content: of(words, content)))
+    return _let(found, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(text))))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def fingerprint(signatures: Column) -> Column:
@@ -124,7 +130,8 @@ def similar_documents(sets: DataFrame, percent: int = 80) -> DataFrame:
     smallest id of its group. Equal sets are one class, whatever their number. Classes that meet are
     compared with the first of them, and those left outside its group with all others they met.
     """
-    keyed = sets.withColumn("digest", F.sha2(fingerprint(F.col("signatures")), 256))
+    keyed = sets.select("doc_id", "signatures", F.sha2(fingerprint(F.col("signatures")), 256).alias("digest"))
+    keyed = written(keyed, "signature-sets")
     classes = keyed.groupBy("digest").agg(F.min(F.struct("doc_id", "signatures")).alias("first"))
     classes = written(classes.select("digest", "first.doc_id", "first.signatures"), "signature-classes")
     chosen = classes.select("doc_id", "signatures")
