@@ -25,7 +25,7 @@ from airledger.llm.common import ASCII_LOWER, slices, utf8, written
 from airledger.llm.shingles import mixed
 
 #: Words whose places are grouped together before they are shuffled; bounds a task's memory.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 #: Bits of the table of frequent groups (8 MB), whatever the size of the corpus.
 TABLE_BITS = 1 << 26
 #: Shares of a language that are ranked apart before their best phrases meet.
@@ -98,7 +98,7 @@ class Block:
 
     def __init__(self, batch: pa.RecordBatch, i: int):
         self.lang = batch.column("lang")[i].as_py()
-        self.places = batch.column("places")[i].values.to_numpy()
+        self.places = batch.column("places")[i].values.to_numpy() if "places" in batch.schema.names else None
         self.phrases = batch.column("phrases")[i].values
         self.counts = batch.column("counts")[i].values.to_numpy()
         data, at = utf8(self.phrases)
@@ -152,7 +152,7 @@ def _word_groups(relation: DataFrame) -> DataFrame:
     def groups(block: Block) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"key": block.keys.view(np.int64), "n": block.counts})
 
-    return _over_blocks(relation, groups, "key long, n long")
+    return _over_blocks(relation.drop("places"), groups, "key long, n long")
 
 
 def _longer_groups(relation: DataFrame, frequent: np.ndarray | None) -> DataFrame:
@@ -190,7 +190,7 @@ def count_phrases(relation: DataFrame, frequent: np.ndarray | None, least: int)
         lang = pa.array([block.lang] * len(phrases), pa.string())
         return pa.RecordBatch.from_arrays([lang, phrases, pa.array(block.counts[kept])], ["lang", "phrase", "n"])
 
-    found = _over_blocks(relation, counts, "lang string, phrase string, n long")
+    found = _over_blocks(relation.drop("places"), counts, "lang string, phrase string, n long")
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
