@@ -79,16 +79,30 @@ def length_partition(size: Column, percent: int) -> Column:
     return F.floor(F.log(size) / math.log(100 / percent)).cast("int")
 
 
+def _parity(signatures: str) -> Column:
+    """For each of 256 groups of signatures, whether the set holds an odd number of it."""
+
+    def word(k: int) -> Column:
+        held = F.filter(signatures, lambda s: F.shiftright(s, 6).bitwiseAND(F.lit(3)) == k)
+        bit = lambda s: F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(F.lit(63)).cast("int"))
+        return F.aggregate(held, F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(bit(s)))
+
+    return F.array(*(word(k) for k in range(4)))
+
+
+def _may_be_alike(x: str, y: str, percent: int) -> str:
+    """Whether two sets can reach the likeness, by their sizes and parities.
+
+    Every group whose parity differs holds a signature that only one of the sets has.
+    """
+    apart = " + ".join(f"bit_count({x}.parity[{i}] ^ {y}.parity[{i}])" for i in range(4))
+    return f"""100 * least({x}.size, {y}.size) >= {percent} * greatest({x}.size, {y}.size)
+        AND {100 + percent} * ({apart}) <= {100 - percent} * ({x}.size + {y}.size)"""
+
+
 def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are alike; lengths rule pairs out before the sets are compared."""
-    sizes = sets.select("doc_id", F.size("signatures").alias("size"))
-    near = (
-        pairs.join(sizes.select(F.col("doc_id").alias("a"), F.col("size").alias("of_a")), "a")
-        .join(sizes.select(F.col("doc_id").alias("b"), F.col("size").alias("of_b")), "b")
-        .where(100 * F.least("of_a", "of_b") >= percent * F.greatest("of_a", "of_b"))
-        .select("a", "b")
-    )
-    both = near.join(sets.select(F.col("doc_id").alias("a"), F.col("signatures").alias("of_a")), "a").join(
+    """The pairs (``a``, ``b``) of which at least ``percent`` % of all signatures are common to both."""
+    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("signatures").alias("of_a")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("signatures").alias("of_b")), "b"
     )
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -97,7 +111,7 @@ def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _meetings(sets: DataFrame, percent: int) -> DataFrame:
-    """Where sets meet: ``bucket`` and ``doc_id``, for buckets of two and more.
+    """Where sets meet: ``bucket``, ``doc_id`` and how many the bucket ``held``, for those of two and more.
 
     Of two sets that are alike, one of the first few signatures of each is common to both, in any order
     that all sets follow. Signatures of very many documents come last in it.
@@ -117,10 +131,10 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     places = places.select("doc_id", "part", F.explode("first").alias("s"))
     places = places.select("doc_id", F.xxhash64("part", "s").alias("bucket"))
     who = [F.bit_xor(F.xxhash64("doc_id", F.lit(seed))).alias(f"who_{seed}") for seed in (0, 1)]
-    shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("held"), F.min("doc_id").alias("leader"), *who)
+    shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("held"), *who).where("held > 1")
     # Close copies meet in many buckets; of buckets with the same members, one does.
-    shared = shared.where("held > 1").groupBy("held", "leader", "who_0", "who_1").agg(F.min("bucket").alias("bucket"))
-    return places.join(shared.select("bucket", "leader"), "bucket")
+    shared = shared.groupBy("held", "who_0", "who_1").agg(F.min("bucket").alias("bucket")).select("bucket", "held")
+    return places.join(shared, "bucket")
 
 
 def similar_documents(sets: DataFrame, percent: int = 80) -> DataFrame:
@@ -128,7 +142,7 @@ def similar_documents(sets: DataFrame, percent: int = 80) -> DataFrame:
 
     ``sets`` has ``doc_id`` and ``signatures``. Returns one row per document: ``doc_id`` and ``group_id``, the
     smallest id of its group. Equal sets are one class, whatever their number. Classes that meet are
-    compared with the first of them, and those left outside its group with all others they met.
+    compared with the one that met most others, and those left outside its group with all they met.
     """
     keyed = sets.select("doc_id", "signatures", F.sha2(fingerprint(F.col("signatures")), 256).alias("digest"))
     keyed = written(keyed, "signature-sets")
@@ -137,17 +151,30 @@ def similar_documents(sets: DataFrame, percent: int = 80) -> DataFrame:
     chosen = classes.select("doc_id", "signatures")
     meetings = written(_meetings(chosen, percent), "signature-meetings")
 
-    first = meetings.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = written(alike(first, chosen, percent), "first-alike")
+    # The set that meets most others has the best chance of being what the others were copied from.
+    met = meetings.groupBy("doc_id").agg(F.sum("held").alias("met"))
+    nodes = chosen.select("doc_id", F.size("signatures").alias("size"), _parity("signatures").alias("parity"))
+    nodes = written(nodes.join(met, "doc_id"), "signature-nodes")
+    leaders = meetings.join(nodes.select("doc_id", "met"), "doc_id").groupBy("bucket")
+    leaders = written(leaders.agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("leader")), "leaders")
+
+    first = meetings.join(leaders, "bucket").where("doc_id <> leader").select("doc_id", "leader").distinct()
+    first = first.join(nodes.alias("x"), "doc_id").join(
+        nodes.alias("y"), F.expr(f"leader = y.doc_id AND {_may_be_alike('x', 'y', percent)}")
+    )
+    links = written(alike(first.selectExpr("x.doc_id AS a", "leader AS b"), chosen, percent), "first-alike")
     groups = connected_components(links)
     grouped = meetings.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", "leader", F.coalesce("component_id", "doc_id").alias("group_id")
+        "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("group_id")
     )
-    mains = grouped.where("doc_id = leader").select("bucket", F.col("group_id").alias("main"))
+    mains = grouped.join(leaders.withColumnRenamed("leader", "doc_id"), ["bucket", "doc_id"])
+    mains = mains.select("bucket", F.col("doc_id").alias("leader"), F.col("group_id").alias("main"))
     grouped = written(grouped.join(mains, "bucket"), "grouped-meetings")
+    unsettled = grouped.where("group_id <> main").select("bucket").distinct()
+    grouped = grouped.join(unsettled, "bucket", "left_semi").join(nodes.drop("met"), "doc_id")
     outside = grouped.where("group_id <> main").alias("x")
-    others = """x.bucket = y.bucket AND x.group_id <> y.group_id AND y.doc_id <> y.leader
-        AND (y.group_id = y.main OR x.doc_id < y.doc_id)"""
+    others = f"""x.bucket = y.bucket AND x.group_id <> y.group_id AND y.doc_id <> y.leader
+        AND (y.group_id = y.main OR x.doc_id < y.doc_id) AND {_may_be_alike("x", "y", percent)}"""
     second = outside.join(grouped.alias("y"), F.expr(others)).selectExpr("x.doc_id AS a", "y.doc_id AS b").distinct()
     more = written(alike(second, chosen, percent), "second-alike")
     if not more.isEmpty():
