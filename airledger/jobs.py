@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators import audit as audit_ops
-from airledger.operators import dashboard, forecast, ingest, insights, quality, rollup, transform
+from airledger.operators import dashboard, forecast, ingest, insights, quality, rollup, series, transform
 from airledger.plans import view
 from airledger.schema import Filters
-from airledger.session import ensure_checkpoint_dir, scratch_path
+from airledger.session import ensure_checkpoint_dir, ensure_utc, scratch_path
 from airledger.sources import files, tables
 
 
@@ -341,3 +341,26 @@ def pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.redelivered_files(tables.landed_files(spark, tables_dir), tables.landed_lines(spark, tables_dir))
+
+
+# -- complete series, checks of the log, the opening view ------------------------------------------
+
+
+def estimate_missing_pm25(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return series.estimate_pm25(tables.raw(spark, tables_dir))
+
+
+def hourly_research_panel(
+    spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2024, 1, 1), end: dt.date = dt.date(2024, 3, 30), max_gap: int = 3
+) -> DataFrame:
+    ensure_utc(spark)
+    return series.hourly_panel(tables.raw(spark, tables_dir), start, end, max_gap)
+
+
+def reconcile_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_ops.reconcile(tables.audit(spark, tables_dir), tables.raw(spark, tables_dir), tables.analytics(spark, tables_dir))
+
+
+def dashboard_opening_view(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2024, 3, 14, 12)) -> DataFrame:
+    return view.opening_view(tables.analytics(spark, tables_dir), as_of)

@@ -96,6 +96,35 @@ def task_duration_quantiles(audit: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
+def reconcile(audit: DataFrame, raw: DataFrame, analytics: DataFrame) -> DataFrame:
+    """For each date of runs, whether the audit log's counts match the rows stored on it.
+
+    Each table is counted by date first; the counts, one row for each table and date, then meet in one
+    more grouping, so a date that only one of the tables knows is there too. Raw may hold fewer rows than
+    were accepted, as repeats are skipped.
+    """
+    def logged(task: str):
+        return F.when((F.col("task_status") == SUCCESS) & (F.col("task_name") == task), F.col("records_processed"))
+
+    counts = {c: F.lit(0).cast("long") for c in ("logged_accepted", "stored_raw", "logged_transformed", "stored_analytics")}
+
+    def by_date(rows: DataFrame, time: str, **found) -> DataFrame:
+        day = F.col(time).cast("date").alias("run_date")
+        return rows.filter(F.col(time).isNotNull()).groupBy(day).agg(*[v.alias(c) for c, v in (counts | found).items()])
+
+    parts = by_date(audit, "created_at", logged_accepted=F.sum(logged(TASK_LOAD)), logged_transformed=F.sum(logged(TASK_TRANSFORM)))
+    parts = parts.unionByName(by_date(raw, "loaded_at", stored_raw=F.count(F.lit(1))))
+    parts = parts.unionByName(by_date(analytics, "transformed_at", stored_analytics=F.count(F.lit(1))))
+    totals = parts.groupBy("run_date").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    finding = (
+        F.when(F.col("stored_raw") > F.col("logged_accepted"), "raw_exceeds_log")
+        .when(F.col("stored_analytics") != F.col("logged_transformed"), "analytics_differ")
+        .when((F.col("stored_raw") > 0) & (F.col("stored_analytics") == 0), "not_transformed")
+        .otherwise("ok")
+    )
+    return totals.withColumn("finding", finding)
+
+
 # Reference SQL (DuckDB) of the audit views.
 RUN_HISTORY_SQL = """
 WITH ranked AS (
@@ -125,3 +154,19 @@ FROM (SELECT *, CAST(row_number() OVER w AS INTEGER) AS attempt,
       WINDOW w AS (PARTITION BY dag_run_id, task_name ORDER BY started_at ASC NULLS FIRST, id ASC))
 WHERE task_status = 'failed'
 """
+
+RECONCILE_SQL = """
+WITH l AS (SELECT CAST(created_at AS DATE) AS run_date,
+                  sum(records_processed) FILTER (WHERE task_status = 'success' AND task_name = 'load_raw_data') AS la,
+                  sum(records_processed) FILTER (WHERE task_status = 'success' AND task_name = 'transform_and_load_analytics') AS lt
+           FROM audit_log GROUP BY 1),
+r AS (SELECT CAST(loaded_at AS DATE) AS run_date, count(*) AS sr FROM raw_pollution GROUP BY 1),
+a AS (SELECT CAST(transformed_at AS DATE) AS run_date, count(*) AS sa FROM analytics_pollution GROUP BY 1),
+j AS (SELECT run_date, CAST(coalesce(la, 0) AS BIGINT) AS logged_accepted, coalesce(sr, 0) AS stored_raw,
+             CAST(coalesce(lt, 0) AS BIGINT) AS logged_transformed, coalesce(sa, 0) AS stored_analytics
+      FROM l FULL JOIN r USING (run_date) FULL JOIN a USING (run_date))
+SELECT *, CASE WHEN stored_raw > logged_accepted THEN 'raw_exceeds_log'
+               WHEN stored_analytics <> logged_transformed THEN 'analytics_differ'
+               WHEN stored_raw > 0 AND stored_analytics = 0 THEN 'not_transformed' ELSE 'ok' END AS finding
+FROM j
+"""

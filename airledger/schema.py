@@ -77,6 +77,7 @@ TASK_VERIFY = "verify_data_integrity"
 TASK_DAILY = "refresh_daily_rollup"
 TASK_REPROCESS = "reprocess_load_window"
 TASK_RECLASSIFY = "reclassify_levels"
+TASK_CORRECT = "apply_corrections"
 
 
 @dataclass(frozen=True)
