@@ -9,6 +9,8 @@ ANALYTICS = "analytics_pollution"
 AUDIT = "audit_log"
 LANDED_FILES = "reading_files"
 LANDED_LINES = "reading_rows"
+LIVE_FILES = "live_files"
+LIVE_LINES = "live_rows"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

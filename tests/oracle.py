@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("raw_pollution", "analytics_pollution", "audit_log", "reading_files", "reading_rows")
+TABLES = ("raw_pollution", "analytics_pollution", "audit_log", "reading_files", "reading_rows", "live_files", "live_rows")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
