@@ -14,8 +14,8 @@ from airledger.session import scratch_path
 
 #: Bytes of text that one step of a numpy operator handles at a time; bounds a task's memory.
 CHUNK_BYTES = 4 << 20
-#: The column that tells rows apart whose ids do not.
-ROW = "_row"
+#: The column that tells rows apart whose ids do not, and the name that a table's own column of that name has meanwhile.
+ROW, _OWN_ROW = "_row", "_row of the table"
 
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123))
@@ -39,9 +39,23 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def numbered(docs: DataFrame) -> DataFrame:
     """The rows as a written table in which each has a number of its own, ``ROW``; ids may be null or repeat."""
+    docs = docs.withColumnRenamed(ROW, _OWN_ROW)
     return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, longer if the table has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def own_columns(rows: DataFrame) -> DataFrame:
+    """Numbered rows as they were before."""
+    return rows.drop(ROW).withColumnRenamed(_OWN_ROW, ROW)
+
+
 def one_of_each(rows: DataFrame, groups: DataFrame, group: str, largest: bool = False) -> DataFrame:
     """The number, as ``doc_id``, of the row with the smallest or largest id in each group.
 
@@ -54,8 +68,11 @@ def one_of_each(rows: DataFrame, groups: DataFrame, group: str, largest: bool =
 
 
 def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The numbered rows whose number is among ``kept``'s ``doc_id`` values, without the number."""
-    return rows.join(kept.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
+    """The numbered rows whose number is among ``kept``'s ``doc_id`` values, without the number.
+
+    The numbers are written first: Spark then knows their size and moves the texts only if they are many.
+    """
+    return own_columns(rows.join(written(kept.select(F.col("doc_id").alias(ROW)), "kept-rows"), ROW, "left_semi"))
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -29,7 +29,6 @@ CENTROIDS = 4
 REJECTED_SHARE = 0.005
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 _TO_SPACE = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -75,10 +74,12 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], list[float], list[bool]]:
         """Language, cosine to its nearest centroid (0 to 1) and rejection of each text."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts), [True] * len(texts)
         cosines = unit_vectors(trigram_counts(texts), self.idf) @ self.centroids.T
         nearest = cosines.argmax(axis=1)
         best = np.clip(cosines[np.arange(len(nearest)), nearest], 0.0, 1.0).astype(float)
-        found = [bool(_LETTER.search(x.as_py() or "")) for x in texts]
+        found = [any(map(str.isalpha, x.as_py() or "")) for x in texts]
         return (
             [self.languages[i] if known else UNKNOWN for i, known in zip(nearest, found)],
             [score if known else 0.0 for score, known in zip(best.tolist(), found)],
@@ -87,11 +88,11 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
-    """About so many texts of each language, chosen by a hash of the text."""
+    """About so many distinct texts of each language, chosen by a hash of the text."""
     held = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("held"))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rows = labelled.withColumn("chance", chance).where(F.col("text").rlike(r"\p{L}"))
-    return rows.join(F.broadcast(held), "lang").where(F.col("chance") * F.col("held") < texts_per_language)
+    return rows.join(F.broadcast(held), "lang").where(F.col("chance") * F.col("held") < texts_per_language).select("text", "lang").distinct()
 
 
 def fit_languages(
@@ -100,10 +101,11 @@ def fit_languages(
     """Learns from ``text`` and ``lang``; rows with a null in either, or without a letter, teach nothing.
 
     At most about ``texts_per_language`` texts of each language are used, chosen alike at every size.
-    One task clusters one language's sample; the driver gets the centroids alone.
+    One task clusters one language's sample; the driver gets the centroids alone. A model that nothing
+    taught finds ``und`` everywhere.
     """
     sample = written(_sample(labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang"),
-                             texts_per_language).select("text", "lang"), "language-sample")
+                             texts_per_language), "language-sample")
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, texts = np.zeros(FEATURES, np.int64), 0
@@ -119,7 +121,7 @@ def fit_languages(
     for place, n in rows.collect():
         held[place] = n
     if not held[-1]:
-        raise ValueError("no labelled text with a letter to learn languages from")
+        return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.zeros(0), np.zeros(FEATURES, np.float32))
     idf = np.log((1 + held[-1]) / (1 + held[:-1])).astype(np.float32) + np.float32(0.1)
 
     def cluster(texts: pd.DataFrame) -> pd.DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.common import written
+from airledger.llm.common import ROW, free_name, numbered, own_columns, written
 
 #: Documents of a source whose words are summed in one task when its order is walked.
 DOCS_PER_BUCKET = 20_000
@@ -120,9 +120,13 @@ def _settled(chosen: DataFrame) -> DataFrame:
 
 
 def repeat_mixed(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: every document's row as often as the mix takes it; all columns stay."""
-    takes = mix_sources(docs, **settings).where("copies > 0")
-    takes = takes.groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_copies"))
-    joined = docs.join(takes, docs["doc_id"].eqNullSafe(takes["_taken_id"]))
-    repeats = F.explode(F.expr("sequence(1L, _copies)")).alias("_repeat")
-    return joined.select(*(docs[c] for c in docs.columns), repeats).drop("_repeat")
+    """The mix itself: every document's row as often as the mix takes it; all columns stay.
+
+    Rows are decided on one by one, whether their ids are null, equal or neither.
+    """
+    rows = numbered(docs)
+    copies, repeat = free_name(rows, "_copies"), free_name(rows, "_repeat")
+    takes = mix_sources(rows.withColumn("doc_id", F.col(ROW)), **settings).where("copies > 0")
+    takes = written(takes.select(F.col("doc_id").alias(ROW), F.col("copies").alias(copies)), "mix-copies")
+    repeats = F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies))).alias(repeat)
+    return own_columns(rows.join(takes, ROW).select(*rows.columns, repeats).drop(repeat))

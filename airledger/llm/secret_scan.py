@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from airledger.llm.common import id_and_text
 
 #: Changes whenever a pattern below does, so that known content is scanned again.
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 
 #: Kinds that every scan reports, in the order that breaks ties at one start.
 BASE_KINDS = ("assign", "access", "hex")
@@ -30,7 +30,7 @@ _WHOLE = (
     ("access", re.compile(r"AKIA[A-Z0-9]{14,}")),
     ("hex", re.compile(r"[0-9a-f]{16,}")),
     ("private_key", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----")),
-    ("web_token", re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")),
+    ("web_token", re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")),
     ("url_login", re.compile(r"(?a)\b[a-z][a-z0-9+.-]{1,15}://[^\s:/@]{1,100}:[^\s:/@]{3,100}@")),
 )
 KINDS = (*BASE_KINDS, *(kind for kind, _ in _WHOLE if kind not in BASE_KINDS))
