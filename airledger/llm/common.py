@@ -16,6 +16,8 @@ from airledger.session import scratch_path
 CHUNK_BYTES = 4 << 20
 #: The column that tells rows apart whose ids do not, and the name that a table's own column of that name has meanwhile.
 ROW, _OWN_ROW = "_row", "_row of the table"
+#: Names for how often a row is taken and for 64 rows together.
+TIMES, _LINE = "times of the row", "line of the row"
 
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123))
@@ -43,14 +45,6 @@ def numbered(docs: DataFrame) -> DataFrame:
     return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
 
 
-def free_name(docs: DataFrame, name: str) -> str:
-    """``name``, longer if the table has such a column."""
-    taken = {c.lower() for c in docs.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def own_columns(rows: DataFrame) -> DataFrame:
     """Numbered rows as they were before."""
     return rows.drop(ROW).withColumnRenamed(_OWN_ROW, ROW)
@@ -68,11 +62,30 @@ def one_of_each(rows: DataFrame, groups: DataFrame, group: str, largest: bool =
 
 
 def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The numbered rows whose number is among ``kept``'s ``doc_id`` values, without the number.
+    """The numbered rows whose number is among ``kept``'s ``doc_id`` values, without the number."""
+    marked = marked_rows(rows, kept.select(F.col("doc_id").alias(ROW), F.lit(1).alias("times")))
+    return own_columns(marked.drop(TIMES))
+
+
+def marked_rows(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The numbered rows that ``marks`` (the number and a count of ``times``) names, with the count as ``TIMES``.
 
-    The numbers are written first: Spark then knows their size and moves the texts only if they are many.
+    The counts are written as bits, 64 rows to a line. Spark knows the size of that table and sends it to
+    the texts while it is small; only beyond that do the texts move.
     """
-    return own_columns(rows.join(written(kept.select(F.col("doc_id").alias(ROW)), "kept-rows"), ROW, "left_semi"))
+    most = marks.agg(F.max("times")).first()[0] or 1
+    planes = int(most).bit_length()
+    place = (F.col(ROW).bitwiseAND(F.lit(63))).cast("int")
+    shifted = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bits = [F.bit_or(F.when(F.shiftright("times", b).bitwiseAND(F.lit(1)) == 1, shifted)) for b in range(planes)]
+    lines = marks.groupBy(F.shiftright(ROW, 6).alias(_LINE)).agg(*[F.coalesce(b, F.lit(0)).alias(f"{_LINE}{i}") for i, b in enumerate(bits)])
+    lines = written(lines, "marked-rows")
+    found = rows.withColumn(_LINE, F.shiftright(ROW, 6)).join(lines, _LINE)
+    count = F.lit(0).cast("long")
+    for b in range(planes):
+        bit = F.call_function("shiftrightunsigned", F.col(f"{_LINE}{b}"), place).bitwiseAND(F.lit(1))
+        count = count + bit * F.lit(1 << b)
+    return found.withColumn(TIMES, count).where(F.col(TIMES) > 0).select(*rows.columns, TIMES)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.common import ROW, free_name, numbered, own_columns, written
+from airledger.llm.common import ROW, TIMES, marked_rows, numbered, own_columns, written
 
 #: Documents of a source whose words are summed in one task when its order is walked.
 DOCS_PER_BUCKET = 20_000
+_REPEAT = "repeat of the row"
 
 
 def count_words(text: Column) -> Column:
@@ -125,8 +126,7 @@ def repeat_mixed(docs: DataFrame, **settings) -> DataFrame:
     Rows are decided on one by one, whether their ids are null, equal or neither.
     """
     rows = numbered(docs)
-    copies, repeat = free_name(rows, "_copies"), free_name(rows, "_repeat")
     takes = mix_sources(rows.withColumn("doc_id", F.col(ROW)), **settings).where("copies > 0")
-    takes = written(takes.select(F.col("doc_id").alias(ROW), F.col("copies").alias(copies)), "mix-copies")
-    repeats = F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies))).alias(repeat)
-    return own_columns(rows.join(takes, ROW).select(*rows.columns, repeats).drop(repeat))
+    marked = marked_rows(rows, takes.select(F.col("doc_id").alias(ROW), F.col("copies").alias("times")))
+    repeats = F.explode(F.sequence(F.lit(1).cast("long"), F.col(TIMES))).alias(_REPEAT)
+    return own_columns(marked.select(*rows.columns, repeats).drop(_REPEAT))

@@ -25,7 +25,7 @@ from airledger.llm.common import ASCII_LOWER, slices, utf8, written
 from airledger.llm.shingles import mixed
 
 #: Words whose places are grouped together before they are shuffled; bounds a task's memory.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 250_000
 #: Bits of the table of frequent groups (8 MB), whatever the size of the corpus.
 TABLE_BITS = 1 << 26
 #: Shares of a language that are ranked apart before their best phrases meet.
