@@ -15,7 +15,7 @@ from airledger.llm.common import ROW, TIMES, marked_rows, numbered, own_columns,
 
 #: Documents of a source whose words are summed in one task when its order is walked.
 DOCS_PER_BUCKET = 20_000
-_REPEAT = "repeat of the row"
+_REPEAT, _ORDER = "repeat of the row", "order of the row"
 
 
 def count_words(text: Column) -> Column:
@@ -55,16 +55,17 @@ def mix_sources(
     share: float = 1.5,
     max_epochs: float = 2.0,
     seed: int = 17,
+    order_column: str = "doc_id",
 ) -> DataFrame:
     """How often the mix takes each document.
 
     The mix holds ``share`` times the words of all documents. Returns one row per document:
     ``doc_id``, ``source``, ``size`` (words; 0 for a null text), its source's ``source_size`` and
     ``target``, ``copies`` (whole repetitions) and ``taken`` (words, repeats counted). Reruns agree,
-    as the order within a source is a hash of the id and the seed. Null sources form one source; a
+    as the order within a source is a hash of ``order_column`` and the seed. Null sources form one source; a
     source without words has target 0 and yields nothing.
     """
-    order = F.xxhash64("doc_id", F.lit(seed))
+    order = F.xxhash64(order_column, F.lit(seed))
     rows = written(
         docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), order.alias("place")), "mix-sizes"
     )
@@ -126,7 +127,8 @@ def repeat_mixed(docs: DataFrame, **settings) -> DataFrame:
     Rows are decided on one by one, whether their ids are null, equal or neither.
     """
     rows = numbered(docs)
-    takes = mix_sources(rows.withColumn("doc_id", F.col(ROW)), **settings).where("copies > 0")
+    one_by_one = rows.withColumn(_ORDER, F.coalesce("doc_id", ROW)).withColumn("doc_id", F.col(ROW))
+    takes = mix_sources(one_by_one, order_column=_ORDER, **settings).where("copies > 0")
     marked = marked_rows(rows, takes.select(F.col("doc_id").alias(ROW), F.col("copies").alias("times")))
     repeats = F.explode(F.sequence(F.lit(1).cast("long"), F.col(TIMES))).alias(_REPEAT)
     return own_columns(marked.select(*rows.columns, repeats).drop(_REPEAT))
