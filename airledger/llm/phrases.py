@@ -31,6 +31,9 @@ TABLE_BITS = 1 << 26
 #: Shares of a language that are ranked apart before their best phrases meet.
 SALTS = 64
 
+#: Settings that say how many rows Spark holds at a time when it reads a table and when it hands rows to Python.
+_BATCH_ROWS = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
+
 _SPACE, _BREAK = 32, 10
 _KIND = np.frombuffer(ASCII_LOWER, np.uint8).copy()
 _KIND[9] = _SPACE
@@ -127,6 +130,22 @@ def is_frequent(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
+def _written_from_blocks(df: DataFrame, name: str, rows: int = 4) -> DataFrame:
+    """Writes what comes out of a relation while Spark holds few of its ``rows`` at a time.
+
+    Each row is a whole block, so the usual thousands of rows would be all that a task reads.
+    """
+    conf = df.sparkSession.conf
+    before = {setting: conf.get(setting) for setting in _BATCH_ROWS}
+    try:
+        for setting in _BATCH_ROWS:
+            conf.set(setting, rows)
+        return written(df, name)
+    finally:
+        for setting, value in before.items():
+            conf.set(setting, value)
+
+
 def _over_blocks(relation: DataFrame, found, schema: str) -> DataFrame:
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,10 +158,11 @@ def _over_blocks(relation: DataFrame, found, schema: str) -> DataFrame:
 def frequent_groups(groups: DataFrame, least: int) -> np.ndarray:
     """The table of groups (``key``, ``n``) that reach ``least``; at most 2**20 numbers reach the driver."""
     bit = F.col("key").bitwiseAND(F.lit(TABLE_BITS - 1))
-    rows = (
+    bits = (
         groups.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         .groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits"))
-    ).toArrow()
+    )
+    rows = _written_from_blocks(bits, "frequent-groups").toArrow()
     table = np.zeros(TABLE_BITS // 64, np.uint64)
     table[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return table
@@ -202,15 +222,15 @@ def frequent_phrases(docs: DataFrame, most_words: int = 5, least: int = 100) ->
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     relation = written(word_places(rows), "word-places")
     sizes = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
-    totals = written(relation.groupBy("lang").agg(F.sum(sizes).alias("n")), "words-by-language")
+    totals = _written_from_blocks(relation.groupBy("lang").agg(F.sum(sizes).alias("n")), "words-by-language")
     frequent = frequent_groups(_word_groups(relation), least)
     found = None
     for size in range(1, most_words + 1):
         if size > 1:
             longer = frequent_groups(_longer_groups(relation, frequent), least)
-            relation = written(longer_places(relation, frequent, longer), f"phrase-places-{size}")
+            relation = _written_from_blocks(longer_places(relation, frequent, longer), f"phrase-places-{size}")
             frequent = None
-        counted = written(count_phrases(relation, frequent, least), f"phrases-{size}").withColumn("size", F.lit(size))
+        counted = _written_from_blocks(count_phrases(relation, frequent, least), f"phrases-{size}").withColumn("size", F.lit(size))
         found = counted if found is None else found.unionByName(counted)
         if counted.isEmpty():
             break
