@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators import audit as audit_ops
-from airledger.operators import dashboard, forecast, ingest, insights, quality, rollup, series, transform
+from airledger.operators import dashboard, effects, forecast, ingest, insights, lineage, quality, rollup, series, transform
 from airledger.plans import view
 from airledger.schema import Filters
 from airledger.session import ensure_checkpoint_dir, ensure_utc, scratch_path
@@ -364,3 +364,26 @@ def reconcile_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_opening_view(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2024, 3, 14, 12)) -> DataFrame:
     return view.opening_view(tables.analytics(spark, tables_dir), as_of)
+
+
+# -- lineage of readings, effects of measures --------------------------------------------------------
+
+
+def merge_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    daily = tables.landed_files(spark, tables_dir), tables.landed_lines(spark, tables_dir)
+    live = tables.read_table(spark, tables_dir, tables.LIVE_FILES), tables.read_table(spark, tables_dir, tables.LIVE_LINES)
+    return lineage.merge_deliveries(daily, live)
+
+
+def trace_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lineage.trace_readings(
+        tables.analytics(spark, tables_dir), tables.raw(spark, tables_dir),
+        tables.landed_files(spark, tables_dir), tables.landed_lines(spark, tables_dir),
+    )
+
+
+def policy_effect(
+    spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2024, 2, 15), days: int = 28, pollutant: str = "no2"
+) -> DataFrame:
+    ensure_utc(spark)
+    return effects.policy_effect(tables.raw(spark, tables_dir), start, days, pollutant)
