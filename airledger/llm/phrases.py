@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 
 from airledger.llm.anchors import SpanHashes
 from airledger.llm.common import ASCII_LOWER, slices, utf8, written
+from airledger.llm.key_table import key_bits, key_table, may_hold
 from airledger.llm.shingles import mixed
 
 #: Words whose places are grouped together before they are shuffled; bounds a task's memory.
 BLOCK_WORDS = 250_000
-#: Bits of the table of frequent groups (8 MB), whatever the size of the corpus.
-TABLE_BITS = 1 << 26
 #: Shares of a language that are ranked apart before their best phrases meet.
 SALTS = 64
 
@@ -112,7 +111,7 @@ class Block:
     def keep(self, frequent: np.ndarray | None) -> None:
         """Empties the places of phrases that the table of frequent ones rules out."""
         if frequent is not None and len(self.keys):
-            known = is_frequent(frequent, self.keys)
+            known = may_hold(frequent, self.keys)
             self.places = np.where((self.places >= 0) & known[self.places], self.places, -1)
 
     def merged(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -125,11 +124,6 @@ class Block:
         return at, group, np.stack([first, second]), keys
 
 
-def is_frequent(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys & np.uint64(TABLE_BITS - 1)
-    return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _written_from_blocks(df: DataFrame, name: str, rows: int = 4) -> DataFrame:
     """Writes what comes out of a relation while Spark holds few of its ``rows`` at a time.
 
@@ -156,16 +150,9 @@ def _over_blocks(relation: DataFrame, found, schema: str) -> DataFrame:
 
 
 def frequent_groups(groups: DataFrame, least: int) -> np.ndarray:
-    """The table of groups (``key``, ``n``) that reach ``least``; at most 2**20 numbers reach the driver."""
-    bit = F.col("key").bitwiseAND(F.lit(TABLE_BITS - 1))
-    bits = (
-        groups.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        .groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits"))
-    )
-    rows = _written_from_blocks(bits, "frequent-groups").toArrow()
-    table = np.zeros(TABLE_BITS // 64, np.uint64)
-    table[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return table
+    """The table of groups (``key``, ``n``) that reach ``least``."""
+    frequent = groups.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return key_table(_written_from_blocks(key_bits(frequent), "frequent-groups"))
 
 
 def _word_groups(relation: DataFrame) -> DataFrame:
@@ -190,7 +177,7 @@ def longer_places(relation: DataFrame, frequent: np.ndarray | None, longer: np.n
     def extended(block: Block) -> pa.RecordBatch:
         block.keep(frequent)
         at, group, (first, second), keys = block.merged()
-        kept = is_frequent(longer, keys)
+        kept = may_hold(longer, keys)
         number = np.where(kept, np.cumsum(kept) - 1, -1)[group]
         places = np.full(len(block.places), -1, np.int32)
         places[at] = number
@@ -205,7 +192,7 @@ def count_phrases(relation: DataFrame, frequent: np.ndarray | None, least: int)
     """Exact counts (``lang``, ``phrase``, ``n``) of the phrases that reach ``least``."""
 
     def counts(block: Block) -> pa.RecordBatch:
-        kept = np.ones(len(block.keys), bool) if frequent is None else is_frequent(frequent, block.keys)
+        kept = np.ones(len(block.keys), bool) if frequent is None else may_hold(frequent, block.keys)
         phrases = block.phrases.filter(pa.array(kept))
         lang = pa.array([block.lang] * len(phrases), pa.string())
         return pa.RecordBatch.from_arrays([lang, phrases, pa.array(block.counts[kept])], ["lang", "phrase", "n"])

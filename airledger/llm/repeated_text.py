@@ -4,7 +4,8 @@ Strings are ranked at growing lengths, as prefix doubling does, and drop out as
 unique. To start at every byte would multiply the corpus, so ranking starts at anchors, which equal
 passages share (see :mod:`airledger.llm.anchors`):
 
-1. the short string at each anchor; one that a single document holds cannot lie in a repeat;
+1. the short string at each anchor; one that a single document holds cannot lie in a repeat. The shared ones go
+   back to the texts as a bit table of fixed size, so neither texts nor anchors move for the next step;
 2. of the others, the span of all windows that the anchor stands for; most repeats go on beyond it, so
    one comparison settles all its windows;
 3. where equal anchors have different spans, at the edges of repeats, the anchor's string grown by 15
@@ -27,10 +28,13 @@ from pyspark.sql import functions as F
 
 from airledger.llm.anchors import SpanHashes, anchored_runs, string_hashes
 from airledger.llm.common import id_and_text, slices, utf8, written
+from airledger.llm.key_table import key_bits, key_table, may_hold
 
 #: Shortest repeat that is removed, and the length of the strings that anchors are chosen by, in bytes.
 WINDOW = 50
 SEED = 20
+#: What tells rows apart: rows may share an id and differ in text.
+_ROW = ["doc_id", "text_key"]
 #: Every window around an anchor holds the anchor's string with so many more bytes before it or after it.
 _GROWN = (WINDOW - SEED) // 2
 
@@ -56,27 +60,25 @@ def _over_texts(rows: DataFrame, found: Callable[[pa.RecordBatch, np.ndarray, np
     return rows.mapInArrow(over, schema)
 
 
+def _row_of(part: pa.RecordBatch, text: np.ndarray) -> dict:
+    return {c: part.column(c).take(pa.array(text)) for c in _ROW}
+
+
 def _anchors(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> dict:
     runs = anchored_runs(data, at, WINDOW, SEED)
-    return {
-        "key": runs.key.view(np.int64),
-        "doc_id": part.column("doc_id").take(pa.array(runs.text)),
-        "place": runs.anchor - at[runs.text],
-    }
+    return {"key": runs.key.view(np.int64), "doc_id": part.column("doc_id").take(pa.array(runs.text))}
 
 
-def _spans(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> dict:
-    """The span of each anchor that is among the row's ``places``."""
+def _spans(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray, shared: np.ndarray) -> dict:
+    """The span of each anchor whose string is in the table ``shared``."""
     runs = anchored_runs(data, at, WINDOW, SEED)
-    places = part.column("places")
-    wanted = places.flatten().to_numpy() + np.repeat(at[:-1], places.value_lengths().to_numpy())
-    text, anchor, first, last, key = (x[np.isin(runs.anchor, wanted)] for x in runs)
+    wanted = may_hold(shared, runs.key)
+    text, anchor, first, last, key = (x[wanted] for x in runs)
     hashes = SpanHashes(data)
     # A few bits do for the grown strings: they only rule out, and only among equal anchors.
     before = hashes.of(np.maximum(anchor - _GROWN, at[text]), anchor + SEED)
     after = hashes.of(anchor, np.minimum(anchor + SEED + _GROWN, at[text + 1]))
-    return {
-        "doc_id": part.column("doc_id").take(pa.array(text)),
+    return _row_of(part, text) | {
         "place": (anchor - at[text]).astype(np.int32),
         "start": (first - at[text]).astype(np.int32),
         "stop": (last + WINDOW - at[text]).astype(np.int32),
@@ -95,8 +97,7 @@ def _windows(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> dict:
     sizes = last - first + 1
     starts = np.arange(int(sizes.sum())) + np.repeat(first + at[text] - (np.cumsum(sizes) - sizes), sizes)
     text = np.repeat(text, sizes)
-    return {
-        "doc_id": part.column("doc_id").take(pa.array(text)),
+    return _row_of(part, text) | {
         "start": (starts - at[text]).astype(np.int32),
         "key": string_hashes(data, SEED)[starts].view(np.int64),
         "span": SpanHashes(data).of(starts, starts + WINDOW).view(np.int64),
@@ -120,28 +121,26 @@ def _shared(strings: DataFrame, *columns: str) -> DataFrame:
 
 def _with_text(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Texts with all their ``places``; texts without any are left out."""
-    return rows.join(places.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "doc_id")
+    return rows.join(places.groupBy(*_ROW).agg(F.collect_set("place").alias("places")), _ROW)
 
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
-    """Spans (``doc_id``, ``start``, ``stop``, in bytes) of 50 bytes or more that an earlier document holds.
+    """Spans (``doc_id``, ``text_key``, ``start``, ``stop``, in bytes) of 50 bytes or more that an earlier document holds.
 
-    They may overlap, and together they cover every such string of ``rows`` (``doc_id``, ``text``).
+    They may overlap, and together they cover every such string of ``rows`` (``doc_id``, ``text_key``, ``text``).
     """
     # A copy of a whole text loses all of it; what it shares with others, the first of the copies does too.
-    sizes = rows.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("stop"))
+    sizes = rows.select(*_ROW, F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("stop"))
     first = sizes.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = written(sizes.join(first, "digest").where("first_id < doc_id").drop("digest", "first_id"), "whole-copies")
-    firsts = rows.join(copies, "doc_id", "left_anti")
+    firsts = rows.join(copies, _ROW, "left_anti")
 
-    anchors = _over_texts(firsts, _anchors, "key long, doc_id long, place long")
-    shared = written(_shared(anchors, "key"), "shared-strings")
-    _free_shuffles(rows)
-    live = written(anchors.join(shared, "key", "left_semi").select("doc_id", "place"), "shared-anchors")
+    anchors = _over_texts(firsts, _anchors, "key long, doc_id long")
+    shared = key_table(written(key_bits(_shared(anchors, "key")), "shared-strings"))
     _free_shuffles(rows)
 
-    schema = "doc_id long, place int, start int, stop int, key long, span long, before int, after int"
-    spans = written(_over_texts(_with_text(rows, live), _spans, schema), "anchor-spans")
+    schema = "doc_id long, text_key long, place int, start int, stop int, key long, span long, before int, after int"
+    spans = written(_over_texts(firsts, lambda *text: _spans(*text, shared), schema), "anchor-spans")
     _free_shuffles(rows)
     differ = spans.groupBy("key").agg(F.min("span").alias("least"), F.max("span").alias("most")).where("least < most")
     settled = _held_earlier(spans).join(differ.select("key", F.lit(True).alias("differ")), "key", "left")
@@ -158,17 +157,17 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     first = F.when(F.col("before_shared"), F.col("start")).otherwise(F.greatest("start", middle))
     last = F.when(F.col("after_shared"), F.col("stop") - WINDOW).otherwise(F.least(F.col("stop") - WINDOW, middle))
     ranges = edges.where("before_shared OR after_shared").select(
-        "doc_id", F.struct(first.alias("first"), last.alias("last")).alias("place")
+        *_ROW, F.struct(first.alias("first"), last.alias("last")).alias("place")
     )
     ranges = ranges.where("place.first <= place.last")
-    schema = "doc_id long, start int, key long, span long"
+    schema = "doc_id long, text_key long, start int, key long, span long"
     windows = written(_over_texts(_with_text(rows, ranges), _windows, schema), "edge-windows")
     _free_shuffles(rows)
-    repeats = _held_earlier(windows).where("earlier").select("doc_id", "start", (F.col("start") + WINDOW).alias("stop"))
+    repeats = _held_earlier(windows).where("earlier").select(*_ROW, "start", (F.col("start") + WINDOW).alias("stop"))
     repeats = written(repeats, "repeated-windows")
     _free_shuffles(rows)
-    whole = copies.where(F.col("stop") >= WINDOW).select("doc_id", F.lit(0).alias("start"), "stop")
-    return settled.where("earlier").select("doc_id", "start", "stop").unionByName(repeats).unionByName(whole)
+    whole = copies.where(F.col("stop") >= WINDOW).select(*_ROW, F.lit(0).alias("start"), "stop")
+    return settled.where("earlier").select(*_ROW, "start", "stop").unionByName(repeats).unionByName(whole)
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -189,8 +188,8 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
     the texts as given. A null text is empty. A row without an id neither loses text nor makes others
     lose it; rows that repeat an id do not count as earlier than each other.
     """
-    rows = id_and_text(docs, id_column, text_column)
-    spans = repeated_spans(rows).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    rows = id_and_text(docs, id_column, text_column).withColumn("text_key", F.xxhash64("text"))
+    spans = repeated_spans(rows).groupBy(*_ROW).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
@@ -209,4 +208,4 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
             )
 
     schema = "doc_id long, n_bytes long, removed array<struct<start: int, stop: int>>, remaining binary"
-    return rows.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
+    return rows.join(spans, _ROW, "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
