@@ -104,11 +104,13 @@ class Trie:
             left[at] = np.maximum(1.0, 2 * (total[parent] - ruled_out[at]))
         self.left = np.log10(left).astype(np.float32)
         self.left_escape = np.where(new > 0, np.log10(np.maximum(new, 1.0)) - self.left, 0.0).astype(np.float32)
-        empty = self.contexts.find(np.array([1 << _LENGTH], np.uint64))[0]
-        self.unseen = -np.log10(max(1.0, 256.0 - kinds[empty]))
+        empty = self.contexts.find(np.array([1 << _LENGTH], np.uint64))
+        self.unseen = -np.log10(max(1.0, 256.0 - (kinds[empty[0]] if len(kinds) else 0)))
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """The log10 probability of each gram's last byte after its context."""
+        if not len(self.escape):  # nothing was learnt
+            return np.full(len(grams), self.unseen)
         found = np.zeros(len(grams))
         open_ = np.arange(len(grams))
         longer = np.full(len(grams), -1, np.int32)  # the context last escaped from

@@ -121,12 +121,10 @@ class CorpusModel:
 
 
 def learn_corpus(texts: DataFrame) -> CorpusModel:
-    """Counts every text of ``texts``; a null text is an empty one."""
+    """Counts every text of ``texts``; a null text is an empty one. Without any, all bytes are equally likely."""
     counts = written(count_corpus(texts), "corpus-counts")
     words = counts.where(F.col("kind") == _WORD).select("key", "held")
     tokens, distinct = words.agg(F.coalesce(F.sum("held"), F.lit(0)), F.count(F.lit(1))).first()
-    if not tokens:
-        raise ValueError("no text to learn from")
     lengths = F.explode(F.sequence(F.lit(1), F.lit(ORDER + 1))).alias("length")
     grams = counts.where(F.col("kind") == _GRAM).select("key", "held", lengths)
     grams = grams.select(suffix("key", "length").alias("key"), "held").groupBy("key").agg(F.sum("held").alias("held"))
@@ -138,7 +136,7 @@ def learn_corpus(texts: DataFrame) -> CorpusModel:
         tables = grams, context_table(grams)
         held = FrequentGrams(*most_frequent(seen_grams(*tables), TRIE_GRAMS, "score"))
     frequent, often = most_frequent(words, FREQUENT_WORDS)
-    return CorpusModel(held, tables, Lookup(frequent), np.log10(often + 1.0), words, tokens, distinct)
+    return CorpusModel(held, tables, Lookup(frequent), np.append(np.log10(often + 1.0), 0.0), words, tokens, distinct)
 
 
 def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
