@@ -72,6 +72,7 @@ FLAG_CLEAN = "clean"
 # Task names written to the audit log by the daily run.
 TASK_EXTRACT = "extract_pollution_data"
 TASK_LOAD = "load_raw_data"
+TASK_STORE = "store_raw_rows"
 TASK_TRANSFORM = "transform_and_load_analytics"
 TASK_VERIFY = "verify_data_integrity"
 TASK_DAILY = "refresh_daily_rollup"
