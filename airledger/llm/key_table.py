@@ -1,4 +1,4 @@
-"""A set of hashed keys as a bit table of fixed size, small enough for every task whatever the corpus holds.
+"""A set of hashed keys as a bit table of bounded size, small enough for every task whatever the corpus holds.
 
 It may take a strange key for one of the set, never the reverse. Use it to spare work, not to decide.
 """
@@ -9,24 +9,30 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of a table (8 MB).
+#: Bits of a table (8 MB), and of the largest (64 MB).
 TABLE_BITS = 1 << 26
+MOST_BITS = 1 << 29
 
 
-def key_bits(keys: DataFrame) -> DataFrame:
-    """The table of the column ``key`` as at most 2**20 numbers ``bits``, each with its place ``at``."""
-    bit = F.col("key").bitwiseAND(F.lit(TABLE_BITS - 1))
+def table_bits(text_bytes: int) -> int:
+    """Bits for the strings of so much text: one for every 16 bytes, within the bounds above."""
+    return min(MOST_BITS, max(TABLE_BITS, 1 << (text_bytes // 16).bit_length()))
+
+
+def key_bits(keys: DataFrame, size: int = TABLE_BITS) -> DataFrame:
+    """The table of the column ``key`` as at most ``size / 64`` numbers ``bits``, each with its place ``at``."""
+    bit = F.col("key").bitwiseAND(F.lit(size - 1))
     return keys.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits"))
 
 
-def key_table(bits: DataFrame) -> np.ndarray:
+def key_table(bits: DataFrame, size: int = TABLE_BITS) -> np.ndarray:
     """The numbers that :func:`key_bits` found, brought to the driver for the tasks."""
     rows = bits.toArrow()
-    table = np.zeros(TABLE_BITS // 64, np.uint64)
+    table = np.zeros(size // 64, np.uint64)
     table[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return table
 
 
 def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys & np.uint64(TABLE_BITS - 1)
+    bit = keys & np.uint64(64 * len(table) - 1)
     return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1

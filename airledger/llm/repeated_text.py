@@ -5,12 +5,14 @@ unique. To start at every byte would multiply the corpus, so ranking starts at a
 passages share (see :mod:`airledger.llm.anchors`):
 
 1. the short string at each anchor; one that a single document holds cannot lie in a repeat. The shared ones go
-   back to the texts as a bit table of fixed size, so neither texts nor anchors move for the next step;
+   back to the texts as a bit table, so neither texts nor anchors move for the next step;
 2. of the others, the span of all windows that the anchor stands for; most repeats go on beyond it, so
    one comparison settles all its windows;
 3. where equal anchors have different spans, at the edges of repeats, the anchor's string grown by 15
    bytes to either side; each window holds one of the two;
-4. of windows that hold a shared one, each by itself.
+4. of windows that hold a shared one, each by itself; a bit table first rules out most that stand alone.
+
+Tables of a step are removed as soon as the next one's are written, so disk holds one step at a time.
 
 Every ranking is a grouping that keeps the smallest document id, combined in the map tasks first, so
 a passage in very many documents is no single task's work.
@@ -27,8 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.anchors import SpanHashes, anchored_runs, string_hashes
-from airledger.llm.common import id_and_text, slices, utf8, written
-from airledger.llm.key_table import key_bits, key_table, may_hold
+from airledger.llm.common import id_and_text, slices, utf8, written, written_meanwhile
+from airledger.llm.key_table import key_bits, key_table, may_hold, table_bits
 
 #: Shortest repeat that is removed, and the length of the strings that anchors are chosen by, in bytes.
 WINDOW = 50
@@ -119,6 +121,16 @@ def _shared(strings: DataFrame, *columns: str) -> DataFrame:
     return found.where("least < most").select(*columns)
 
 
+def _among(strings: DataFrame, column: str, table: np.ndarray) -> DataFrame:
+    """The rows whose ``column`` may be in the table."""
+
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(table, batch.column(column).to_numpy().view(np.uint64))))
+
+    return strings.mapInArrow(over, strings.schema)
+
+
 def _with_text(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Texts with all their ``places``; texts without any are left out."""
     return rows.join(places.groupBy(*_ROW).agg(F.collect_set("place").alias("places")), _ROW)
@@ -135,21 +147,24 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     copies = written(sizes.join(first, "digest").where("first_id < doc_id").drop("digest", "first_id"), "whole-copies")
     firsts = rows.join(copies, _ROW, "left_anti")
 
+    bits = table_bits(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     anchors = _over_texts(firsts, _anchors, "key long, doc_id long")
-    shared = key_table(written(key_bits(_shared(anchors, "key")), "shared-strings"))
+    shared = key_table(written(key_bits(_shared(anchors, "key"), bits), "shared-strings"), bits)
     _free_shuffles(rows)
 
     schema = "doc_id long, text_key long, place int, start int, stop int, key long, span long, before int, after int"
-    spans = written(_over_texts(firsts, lambda *text: _spans(*text, shared), schema), "anchor-spans")
-    _free_shuffles(rows)
-    differ = spans.groupBy("key").agg(F.min("span").alias("least"), F.max("span").alias("most")).where("least < most")
-    settled = _held_earlier(spans).join(differ.select("key", F.lit(True).alias("differ")), "key", "left")
-    for c in ("key", "before", "after"):
-        settled = settled.withColumn(c, F.when(~F.col("earlier"), F.col(c)))  # of no more use once settled
-    settled = written(settled.where("earlier OR differ").drop("span", "differ", "first_id"), "settled-spans")
+    with written_meanwhile(_over_texts(firsts, lambda *text: _spans(*text, shared), schema), "anchor-spans") as spans:
+        _free_shuffles(rows)
+        differ = spans.groupBy("key").agg(F.min("span").alias("least"), F.max("span").alias("most")).where("least < most")
+        differ = written(differ.select("key"), "differing-strings")
+        _free_shuffles(rows)
+        settled = _held_earlier(spans).drop("span", "first_id")
+        for c in ("place", "key", "before", "after"):
+            settled = settled.withColumn(c, F.when(~F.col("earlier"), F.col(c)))  # of no more use once settled
+        settled = written(settled, "settled-spans")
     _free_shuffles(rows)
 
-    edges = settled.where("NOT earlier")
+    edges = settled.where("NOT earlier").join(differ, "key", "left_semi")
     for side in ("before", "after"):
         shared = _shared(edges, "key", side).withColumn(f"{side}_shared", F.lit(True))
         edges = edges.join(shared, ["key", side], "left")
@@ -159,12 +174,16 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     ranges = edges.where("before_shared OR after_shared").select(
         *_ROW, F.struct(first.alias("first"), last.alias("last")).alias("place")
     )
-    ranges = ranges.where("place.first <= place.last")
-    schema = "doc_id long, text_key long, start int, key long, span long"
-    windows = written(_over_texts(_with_text(rows, ranges), _windows, schema), "edge-windows")
+    ranges = written(ranges.where("place.first <= place.last"), "edge-ranges")
     _free_shuffles(rows)
-    repeats = _held_earlier(windows).where("earlier").select(*_ROW, "start", (F.col("start") + WINDOW).alias("stop"))
-    repeats = written(repeats, "repeated-windows")
+    schema = "doc_id long, text_key long, start int, key long, span long"
+    with written_meanwhile(_over_texts(_with_text(rows, ranges), _windows, schema), "edge-windows") as windows:
+        _free_shuffles(rows)
+        shared = _shared(windows.select(F.col("span").alias("key"), "doc_id"), "key")
+        shared = key_table(written(key_bits(shared, bits), "shared-windows"), bits)
+        _free_shuffles(rows)
+        repeats = _held_earlier(_among(windows, "span", shared)).where("earlier")
+        repeats = written(repeats.select(*_ROW, "start", (F.col("start") + WINDOW).alias("stop")), "repeated-windows")
     _free_shuffles(rows)
     whole = copies.where(F.col("stop") >= WINDOW).select(*_ROW, F.lit(0).alias("start"), "stop")
     return settled.where("earlier").select(*_ROW, "start", "stop").unionByName(repeats).unionByName(whole)
