@@ -84,3 +84,14 @@ def test_table_without_frequent_phrases(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert phrases.mine_phrases(empty).collect() == []
     assert phrases.mine_phrases(spark.createDataFrame([("en", "a b")], "lang string, text string")).collect() == []
+
+
+def test_blocks_are_stored_as_bytes_and_read_back_whole(spark):
+    """An array's numbers and strings would pass through Spark one by one, which took most of the time."""
+    docs = spark.createDataFrame([("en", "to be É. to"), ("en", "be be")], "lang string, text string").coalesce(1)
+    relation = phrases.word_places(docs)
+    assert {kind for name, kind in relation.dtypes if name in ("places", "phrases", "counts")} == {"binary"}
+    block = phrases.Block(relation.toArrow().to_batches()[0], 0)
+    assert block.phrases.to_pylist() == ["to", "be", "É"]
+    assert block.counts.tolist() == [2, 3, 1]
+    assert block.places.tolist() == [0, 1, 2, -1, 0, -1, 1, 1, -1]
