@@ -1,13 +1,13 @@
 """SentencePiece encoding and decoding in numpy, for whole batches of texts at once.
 
-The distinct words of a batch are encoded together: words of equal length advance one character at a
-time, and each prefix remembers the last piece of its own encoding. A candidate piece is found by
-hashing the substring and looking it up among the sorted hashes of all pieces.
-
-For a unigram model the best candidate is the one with the highest total score (Viterbi). A BPE model
-gives a prefix exactly one encoding: its last piece is the one candidate that merging would leave
-standing next to the last piece before it, so candidates score 0 or nothing and the same maximum
-finds it. Texts thus get the very pieces that merging would give them.
+The distinct words of a batch are encoded together, those of equal length in one array. In a BPE model
+each step makes the best merge of every word; a merge is found by looking up the pair of pieces.
+
+In a unigram model words advance one character at a time, and each prefix remembers the last piece of
+its best encoding (Viterbi). A candidate piece is found by hashing the substring and looking it up among
+the sorted hashes of all pieces. Long words of a BPE model go the same way, since merging would take time
+with the square of their length: a prefix has exactly one encoding there, and its last piece is the one
+candidate that merging would leave standing next to the last piece before it.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 2**64)
 _NEVER = -np.inf
-#: Words whose pieces a task remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 1_000_000
 #: Words longer than this are first cut where no piece could reach across.
 _LONG_WORD = 48
 #: Words that advance together; their state stays in the processor's cache.
@@ -96,7 +94,8 @@ class PieceModel:
                 if p[:k] in ids and p[k:] in ids
             ]
             self.merges = Lookup(np.array([k for k, _ in splits] or [0], np.uint64)[: len(splits)])
-            self.merge_scores = self.scores[[i for _, i in splits]]
+            self.merged = np.array([i for _, i in splits], np.int64)
+            self.merge_scores = self.scores[self.merged]
         self.pairs = {p[k : k + 2] for p in ids for k in range(len(p) - 1)}
         names = list(ids)
         keys = np.zeros(len(names), np.uint64)
@@ -153,19 +152,87 @@ class PieceModel:
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The pieces of each word; a character without a piece comes as its UTF-8 bytes' pieces."""
-        found: list[list[int]] = [[]] * len(words)
-        by_length: dict[int, list[int]] = {}
-        for i, word in enumerate(words):
-            if len(word) > _LONG_WORD and len(parts := self._cut(word)) > 1:
-                found[i] = list(chain.from_iterable(self.encode_words(parts)))
-            elif word:
-                by_length.setdefault(len(word), []).append(i)
-        for length, places in by_length.items():
+        ids, at = self.encode_all(words)
+        return [x.tolist() for x in np.split(ids, at[1:-1])] if words else []
+
+    def encode_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' pieces end to end, and where each word's begin."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        sizes = np.zeros(len(words), np.int64)
+        found: list[tuple[np.ndarray, np.ndarray]] = []  # words, and their pieces end to end
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            places = np.flatnonzero(lengths == length)
+            if length > _LONG_WORD:
+                parts = [self._cut(words[i]) for i in places]
+                if any(len(x) > 1 for x in parts):
+                    ids, at = self.encode_all(list(chain.from_iterable(parts)))
+                    sizes[places] = np.diff(at[np.append(0, np.cumsum([len(x) for x in parts]))])
+                    found.append((places, ids))
+                    continue
             for first in range(0, len(places), _TOGETHER):
                 at = places[first : first + _TOGETHER]
-                for i, pieces in zip(at, self._advance([words[i] for i in at], length)):
-                    found[i] = pieces
-        return found
+                together = [words[i] for i in at]
+                if self.unigram or length > _LONG_WORD:
+                    pieces = list(self._advance(together, length))
+                    sizes[at] = [len(x) for x in pieces]
+                    found.append((at, np.fromiter(chain.from_iterable(pieces), np.int64)))
+                    continue
+                for rows, pieces in self._merge(together):
+                    sizes[at[rows]] = pieces.shape[1]
+                    found.append((at[rows], pieces.ravel()))
+        bounds = np.append(0, np.cumsum(sizes))
+        ids = np.zeros(bounds[-1], np.int64)
+        for at, pieces in found:
+            ids[_gathered(bounds[at], sizes[at])] = pieces
+        return self._spelled(ids, bounds)
+
+    def _merge(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merges the best pair of each word until none is left; of equal ones, the first.
+
+        Gives words by number, and a row of pieces for each. A character without a piece comes as -1 less
+        its code point.
+        """
+        characters = _characters(words)
+        ids = self._find(self._hashes(characters.reshape(-1, 1))[:, 0]).reshape(characters.shape).astype(np.int64)
+        ids = np.where(ids < 0, -1 - characters.astype(np.int64), ids)
+        places = self._pairs(ids[:, :-1], ids[:, 1:])
+        rows = np.arange(len(words))
+        while ids.shape[1] > 1 and len(rows):
+            scores = np.where(places >= 0, self.merge_scores[places], _NEVER)
+            best = scores.argmax(axis=1)
+            merges = scores[np.arange(len(rows)), best] > _NEVER
+            if not merges.all():
+                yield rows[~merges], ids[~merges]
+                rows, ids, places, best = rows[merges], ids[merges], places[merges], best[merges]
+            n, width = ids.shape
+            each = np.arange(n)
+            ids[each, best] = self.merged[places[each, best]]
+            ids = ids[np.arange(width) != best[:, None] + 1].reshape(n, width - 1)
+            places = places[np.arange(width - 1) != best[:, None]].reshape(n, width - 2)
+            for left in (best - 1, best):  # the new piece's pairs with its neighbours
+                at = np.flatnonzero((left >= 0) & (left < width - 2))
+                left = left[at]
+                places[at, left] = self._pairs(ids[at, left], ids[at, left + 1])
+        if len(rows):
+            yield rows, ids
+
+    def _pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The places of the merges of neighbouring pieces, or -1."""
+        keys = np.where((a < 0) | (b < 0), 0, a * (self.unknown + 1) + b + 1)
+        return self.merges.find(keys.ravel().astype(np.uint64)).reshape(keys.shape)
+
+    def _spelled(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Puts the pieces of its bytes in place of each character that has none."""
+        odd = ids < 0
+        if not odd.any():
+            return ids, at
+        characters = (-1 - ids[odd]).astype(np.uint32)
+        sizes = np.ones(len(ids), np.int64)
+        sizes[odd] = 1 + (characters > 0x7F) + (characters > 0x7FF).astype(int) + (characters > 0xFFFF)
+        data = characters.tobytes().decode("utf-32-le").encode()
+        spelled = np.repeat(ids, sizes)
+        spelled[np.repeat(odd, sizes)] = self.byte_ids[np.frombuffer(data, np.uint8)]
+        return spelled, np.append(0, np.cumsum(sizes))[at]
 
     def _cut(self, word: str) -> list[str]:
         cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.pairs), len(word)]
@@ -232,34 +299,20 @@ def _gathered(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with one model and remembers the words it has met."""
+    """Encodes texts with one model."""
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self._forget()
-
-    def _forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.pieces: list[list[int]] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' pieces end to end, and where each text's begin."""
-        if len(self.places) > REMEMBERED_WORDS:
-            self._forget()
         words, bounds = _words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.places]
-        encoded = self.model.encode_words([SPACE + w for w in new])
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        self.pieces.extend(encoded)
-        place = [self.places[w] for w in distinct]
-        pieces = [self.pieces[i] for i in place]
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        flat = np.fromiter(chain.from_iterable(pieces), np.int32, int(sizes.sum()))
+        flat, at = self.model.encode_all([SPACE + w for w in coded.dictionary.to_numpy(zero_copy_only=False)])
         which = coded.indices.to_numpy()
-        ids = flat[_gathered((np.cumsum(sizes) - sizes)[which], sizes[which])]
-        return ids, np.append(0, np.cumsum(sizes[which]))[bounds]
+        sizes = np.diff(at)[which]
+        ids = flat.astype(np.int32)[_gathered(at[:-1][which], sizes)]
+        return ids, np.append(0, np.cumsum(sizes))[bounds]
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -295,7 +348,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, id_column: str = "doc_i
     held = docs.sparkSession.sparkContext.broadcast(Encoder(model))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = held.value  # stays in the Python worker, with its memory, for the tasks that follow
+        encoder = held.value
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, at = encoder.encode(part.column("text"))
