@@ -4,6 +4,8 @@ import collections
 import random
 import re
 
+import pyarrow as pa
+
 from airledger.llm import phrases
 
 
@@ -95,3 +97,39 @@ def test_blocks_are_stored_as_bytes_and_read_back_whole(spark):
     assert block.phrases.to_pylist() == ["to", "be", "É"]
     assert block.counts.tolist() == [2, 3, 1]
     assert block.places.tolist() == [0, 1, 2, -1, 0, -1, 1, 1, -1]
+
+
+def test_a_task_counts_a_phrase_once_for_all_its_blocks(spark, monkeypatch):
+    """Every block has the frequent phrases, so sums of blocks would be many times as many as the phrases."""
+    monkeypatch.setattr(phrases, "BLOCK_WORDS", 1)
+    batches = pa.table({"lang": ["en"] * 40, "text": ["to be", "be É"] * 20}).to_batches(max_chunksize=1)
+    taken = {}
+
+    class Rows:
+        """Stands in for a table to run what each task does."""
+
+        def __init__(self, rows):
+            self.rows = rows
+
+        def drop(self, *columns):
+            return Rows([b.select([c for c in b.schema.names if c not in columns]) for b in self.rows])
+
+        def repartition(self, *columns):
+            taken["sums"] = self.rows
+            return self
+
+        def mapInArrow(self, over, schema):
+            return Rows(list(over(iter(self.rows))))
+
+    relation = phrases.word_places(Rows(batches))
+    assert len(relation.rows) == 40
+    counted = phrases.count_phrases(relation, None, 30).rows
+    assert [r for b in counted for r in b.to_pylist()] == [{"lang": "en", "phrase": "be", "n": 40}]
+    assert len(taken["sums"]) <= 3
+
+
+def test_counts_do_not_depend_on_how_many_a_task_holds(spark, monkeypatch):
+    rows = corpus(7)
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(2)
+    monkeypatch.setattr(phrases, "COUNTED", 5)
+    assert sorted(tuple(r) for r in phrases.mine_phrases(docs, least=4).collect()) == mined(rows, 4, 2000)
