@@ -25,13 +25,13 @@ _LOWER = bytes(range(97, 123))
 ASCII_LOWER = bytes.maketrans(_UPPER, _LOWER)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """The DataFrame as a Parquet table in the cluster's shared folder.
 
     Later stages read the files, so a lost executor costs one read and not the work before it.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -54,9 +54,12 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The rows as a written table in which each has a number of its own, ``ROW``; ids may be null or repeat."""
+    """The rows as a written table in which each has a number of its own, ``ROW``; ids may be null or repeat.
+
+    Every filter holds such a copy of all texts, so it is packed more tightly than other tables.
+    """
     docs = docs.withColumnRenamed(ROW, _OWN_ROW)
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows", compression="zstd")
 
 
 def own_columns(rows: DataFrame) -> DataFrame:

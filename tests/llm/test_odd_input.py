@@ -1,10 +1,12 @@
 """Corpus operators on tables that are empty, repeat ids or use the operators' own column names; all texts are made up."""
 
+import pathlib
+import random
 import time
 
 from pyspark.sql import functions as F
 
-from airledger.llm import exact_dedup, language_id, mixing, near_dedup, secret_scan
+from airledger.llm import common, exact_dedup, language_id, mixing, near_dedup, secret_scan
 
 SCHEMA = "doc_id long, text string, lang string, source string, _row long, _copies string, _repeat string"
 
@@ -30,6 +32,20 @@ def test_filters_keep_columns_with_names_of_their_own(spark):
         assert row["_row"] in range(6) and row["_copies"] == "own"
 
 
+def test_numbered_copies_of_texts_are_packed_tightly(spark):
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(2000)]
+    rows = [(i, " ".join(rng.choices(vocabulary, k=300))) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+
+    def size(table):
+        return sum(pathlib.Path(name.removeprefix("file:")).stat().st_size for name in table.inputFiles())
+
+    numbered = common.numbered(docs)
+    assert sorted(tuple(r) for r in common.own_columns(numbered).select("doc_id", "text").collect()) == rows
+    assert size(numbered) < 0.8 * size(common.written(docs, "plain-rows"))
+
+
 def test_languages_of_signs_and_of_nothing(spark):
     docs = spark.createDataFrame([(1, "½ ² ①", "fr"), (2, "été", "fr"), (3, None, "fr")], "doc_id long, text string, lang string")
     model = language_id.fit_languages(docs)
