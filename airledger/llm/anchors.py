@@ -30,9 +30,7 @@ class Runs(NamedTuple):
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A number for the ``length`` (16 to 24) bytes from each position on."""
     n = max(0, len(data) - length + 1)
-    eight = np.empty(len(data) - 7 if n else 0, np.uint64)
-    for k in range(min(8, len(eight))):
-        eight[k::8] = np.frombuffer(data[k : k + (len(data) - k) // 8 * 8].tobytes(), "<u8")
+    eight = np.ndarray(len(data) - 7 if n else 0, "<u8", np.ascontiguousarray(data), strides=(1,)).copy()
     found = eight[:n] * np.uint64(_BASE)
     for k in (8, length - 8):
         found = (found ^ (found >> np.uint64(32))) + eight[k : k + n]
@@ -56,16 +54,16 @@ def anchored_runs(data: np.ndarray, at: np.ndarray, window: int, length: int) ->
         return Runs(*(np.zeros(0, np.int64) for _ in range(4)), np.zeros(0, np.uint64))
     hashes = string_hashes(data, length)
     ranked = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
-    anchor = (smallest_ahead(ranked, window - length + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    smallest = smallest_ahead(ranked, window - length + 1)
     inside = np.zeros(len(data) + 1, np.int8)
     long = np.flatnonzero(np.diff(at) >= window)
     np.add.at(inside, at[long], 1)
     np.add.at(inside, at[long + 1] - window + 1, -1)
-    starts = np.flatnonzero(np.cumsum(inside, dtype=np.int8)[: len(anchor)])
-    anchor = anchor[starts]
-    turns = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
-    first, anchor = starts[turns], anchor[turns]
-    last = starts[np.append(turns[1:], len(starts)) - 1] if len(turns) else first
+    inside = np.cumsum(inside, dtype=np.int8)[: len(smallest)].view(bool)
+    turns = np.ones(len(smallest) + 1, bool)
+    turns[1:-1] = (smallest[1:] != smallest[:-1]) | (inside[1:] != inside[:-1])
+    first, last = np.flatnonzero(turns[:-1] & inside), np.flatnonzero(turns[1:] & inside)
+    anchor = (smallest[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     return Runs(np.searchsorted(at, first, "right") - 1, anchor, first, last, hashes[anchor])
 
 

@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 
 from airledger.llm.anchors import SpanHashes, anchored_runs, string_hashes
 from airledger.llm.common import id_and_text, slices, utf8, written, written_meanwhile
-from airledger.llm.key_table import key_bits, key_table, may_hold, table_bits
+from airledger.llm.key_table import PACKED_KEYS, key_table, may_hold, packed_keys, repeated_key_bits, table_bits
 
 #: Shortest repeat that is removed, and the length of the strings that anchors are chosen by, in bytes.
 WINDOW = 50
 SEED = 20
+#: Bytes of text that are hashed at a time. Each takes about a hundred bytes of a task's memory meanwhile.
+SLICE_BYTES = 1 << 20
 #: What tells rows apart: rows may share an id and differ in text.
 _ROW = ["doc_id", "text_key"]
 #: Every window around an anchor holds the anchor's string with so many more bytes before it or after it.
@@ -56,7 +58,7 @@ def _over_texts(rows: DataFrame, found: Callable[[pa.RecordBatch, np.ndarray, np
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 yield pa.RecordBatch.from_pydict(found(part, *utf8(part.column("text"))))
 
     return rows.mapInArrow(over, schema)
@@ -66,9 +68,9 @@ def _row_of(part: pa.RecordBatch, text: np.ndarray) -> dict:
     return {c: part.column(c).take(pa.array(text)) for c in _ROW}
 
 
-def _anchors(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> dict:
+def _anchors(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray, bits: int) -> dict:
     runs = anchored_runs(data, at, WINDOW, SEED)
-    return {"key": runs.key.view(np.int64), "doc_id": part.column("doc_id").take(pa.array(runs.text))}
+    return packed_keys(runs.key, runs.text, bits)
 
 
 def _spans(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray, shared: np.ndarray) -> dict:
@@ -91,18 +93,31 @@ def _spans(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray, shared: np.nd
     }
 
 
-def _windows(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> dict:
-    """Every window that starts in one of the row's ``places``, which are ranges here."""
+def _places(part: pa.RecordBatch, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the start of every window that starts in one of the row's ``places``, which are ranges here."""
     places = part.column("places")
     text = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
     first, last = (x.to_numpy().astype(np.int64) for x in places.flatten().flatten())
     sizes = last - first + 1
     starts = np.arange(int(sizes.sum())) + np.repeat(first + at[text] - (np.cumsum(sizes) - sizes), sizes)
-    text = np.repeat(text, sizes)
+    return np.repeat(text, sizes), starts
+
+
+def _window_keys(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray, bits: int) -> dict:
+    text, starts = _places(part, at)
+    return packed_keys(SpanHashes(data).of(starts, starts + WINDOW), text, bits)
+
+
+def _windows(part: pa.RecordBatch, data: np.ndarray, at: np.ndarray, shared: np.ndarray) -> dict:
+    """The windows in the row's ``places`` whose string is in the table ``shared``."""
+    text, starts = _places(part, at)
+    span = SpanHashes(data).of(starts, starts + WINDOW)
+    wanted = may_hold(shared, span)
+    text, starts, span = text[wanted], starts[wanted], span[wanted]
     return _row_of(part, text) | {
         "start": (starts - at[text]).astype(np.int32),
         "key": string_hashes(data, SEED)[starts].view(np.int64),
-        "span": SpanHashes(data).of(starts, starts + WINDOW).view(np.int64),
+        "span": span.view(np.int64),
     }
 
 
@@ -121,16 +136,6 @@ def _shared(strings: DataFrame, *columns: str) -> DataFrame:
     return found.where("least < most").select(*columns)
 
 
-def _among(strings: DataFrame, column: str, table: np.ndarray) -> DataFrame:
-    """The rows whose ``column`` may be in the table."""
-
-    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(table, batch.column(column).to_numpy().view(np.uint64))))
-
-    return strings.mapInArrow(over, strings.schema)
-
-
 def _with_text(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Texts with all their ``places``; texts without any are left out."""
     return rows.join(places.groupBy(*_ROW).agg(F.collect_set("place").alias("places")), _ROW)
@@ -148,8 +153,8 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     firsts = rows.join(copies, _ROW, "left_anti")
 
     bits = table_bits(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    anchors = _over_texts(firsts, _anchors, "key long, doc_id long")
-    shared = key_table(written(key_bits(_shared(anchors, "key"), bits), "shared-strings"), bits)
+    anchors = _over_texts(firsts, lambda *text: _anchors(*text, bits), PACKED_KEYS)
+    shared = key_table(written(repeated_key_bits(anchors, bits), "shared-strings"), bits)
     _free_shuffles(rows)
 
     schema = "doc_id long, text_key long, place int, start int, stop int, key long, span long, before int, after int"
@@ -176,13 +181,14 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     )
     ranges = written(ranges.where("place.first <= place.last"), "edge-ranges")
     _free_shuffles(rows)
+    edge_texts = _with_text(rows, ranges)
+    windows = _over_texts(edge_texts, lambda *text: _window_keys(*text, bits), PACKED_KEYS)
+    repeated = key_table(written(repeated_key_bits(windows, bits), "shared-windows"), bits)
+    _free_shuffles(rows)
     schema = "doc_id long, text_key long, start int, key long, span long"
-    with written_meanwhile(_over_texts(_with_text(rows, ranges), _windows, schema), "edge-windows") as windows:
-        _free_shuffles(rows)
-        shared = _shared(windows.select(F.col("span").alias("key"), "doc_id"), "key")
-        shared = key_table(written(key_bits(shared, bits), "shared-windows"), bits)
+    with written_meanwhile(_over_texts(edge_texts, lambda *text: _windows(*text, repeated), schema), "edge-windows") as windows:
         _free_shuffles(rows)
-        repeats = _held_earlier(_among(windows, "span", shared)).where("earlier")
+        repeats = _held_earlier(windows).where("earlier")
         repeats = written(repeats.select(*_ROW, "start", (F.col("start") + WINDOW).alias("stop")), "repeated-windows")
     _free_shuffles(rows)
     whole = copies.where(F.col("stop") >= WINDOW).select(*_ROW, F.lit(0).alias("start"), "stop")
