@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger import jobs
-from airledger.operators import dashboard, forecast
+from airledger.operators import dashboard, forecast, transform
 from airledger.schema import Filters
 from airledger.sources import tables
 
@@ -64,3 +65,18 @@ def test_forecast_not_worse_than_baseline(spark, data_root):
         assert ours.count() == base.count()
         assert forecast.roc_auc(ours) >= forecast.roc_auc(base) - 0.02
         assert ours.filter("p_spike < 0 or p_spike > 1").count() == 0
+
+
+def test_stored_rows_of_a_long_history_are_dropped_before_the_join(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, start + dt.timedelta(hours=i // 4), f"s{i % 4}", float(i)) for i in range(2000)]
+    rows += [(3000, None, "s1", 1.0), (3001, start, None, 1.0), (3002, rows[7][1], rows[7][2], 2.0)]
+    batch = spark.createDataFrame(rows, "id long, measurement_date timestamp_ntz, station_code string, pm25 double")
+    stored = batch.where("id % 100 != 7 AND id < 2000")
+    analytics = stored.select(F.col("measurement_date").alias("hourly_timestamp"), "station_code")
+    exact = {r["id"] for r in transform.drop_already_transformed(batch, analytics).collect()}
+    most = transform.drop_most_transformed(batch, analytics)
+    assert most.columns == batch.columns
+    left = [r["id"] for r in most.collect()]
+    assert exact == set(range(7, 2000, 100)) | {3000, 3001, 3002}
+    assert exact <= set(left) and len(left) == len(set(left)) < 40
